@@ -10,8 +10,9 @@ Neighbour search (``knn_candidates``) runs in one pass:
 1. per level, count the distinct groups (say suppliers) in each cell: a small aggregate;
 2. for each query, find the finest level whose *own* cell holds at least ``k`` groups:
    the ``k``-th nearest group is then no farther than that cell's diagonal;
-3. search the 27 cells around the query one level coarser (cell size 4x, which exceeds
-   the diagonal plus the tie margin), or the global level when no level qualifies.
+3. search the 27 cells around the query one level coarser (cell size about 2x, which
+   exceeds the diagonal, sqrt(3) times the cell, plus the tie margin; checked below at
+   import), or the global level when no level qualifies.
 
 Every target within the ``k``-th nearest group's distance plus ``margin_miles`` is
 returned, so callers can rank by rounded distance with exact tie-breaks. All steps are
@@ -32,13 +33,26 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import chord_for_miles, haversine_m, meters_to_miles, unit_xyz
 
-# Cell sizes of the search levels, as arc lengths in miles; the last level holds the
-# whole sphere in at most eight cells.
-LEVEL_MILES = (25.0, 100.0, 400.0, 1600.0, 6400.0, 1.0e9)
+# Cell sizes of the search levels, as arc lengths in miles, doubling; the last level
+# holds the whole sphere in at most eight cells.
+LEVEL_MILES = (6.25, 12.5, 25.0, 50.0, 100.0, 200.0, 400.0, 800.0, 1600.0, 3200.0, 6400.0, 1.0e9)
 # Extra reach beyond the k-th distance, so that every target whose distance rounds to
 # the same hundredth of a mile as the k-th is still found.
 TIE_MARGIN_MILES = 0.011
 
+
+def _check_levels(levels) -> None:
+    """Each level's cell must exceed the previous cell's diagonal plus the tie margin.
+
+    The global level (cell size 2, the whole sphere within 27 cells) needs no bound.
+    """
+    sizes = _cell_sizes(levels)
+    margin = chord_for_miles(TIE_MARGIN_MILES)
+    for finer, coarser in zip(sizes, sizes[1:]):
+        if coarser < 2.0 and coarser < math.sqrt(3.0) * finer + margin:
+            raise ValueError(f"search levels too far apart: {finer} then {coarser}")
+
+
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 
@@ -46,6 +60,9 @@ def _cell_sizes(levels) -> list[float]:
     return [max(chord_for_miles(m), 1e-9) if m < 1e8 else 2.0 for m in levels]
 
 
+_check_levels(LEVEL_MILES)
+
+
 def _with_xyz(df: DataFrame, lat: str, lon: str, prefix: str) -> DataFrame:
     x, y, z = unit_xyz(lat, lon)
     return df.withColumns({f"{prefix}x": x, f"{prefix}y": y, f"{prefix}z": z})
@@ -108,9 +125,9 @@ def knn_candidates(
         _cell(F.col("q_y"), F.col("_lvl.size")).alias("cy"),
         _cell(F.col("q_z"), F.col("_lvl.size")).alias("cz"),
     )
-    dense_enough = own.join(density.where(F.col("groups") >= k), ["level", "cx", "cy", "cz"])
-    finest = dense_enough.groupBy("q_lat", "q_lon").agg(F.min("level").alias("dense_level"))
-    plan = q.join(finest, ["q_lat", "q_lon"], "left").withColumn(
+    dens = own.join(density, ["level", "cx", "cy", "cz"], "left")
+    plan = dens.groupBy("q_lat", "q_lon").agg(F.min(F.when(F.col("groups") >= k, F.col("level"))).alias("dense_level"))
+    plan = _with_xyz(plan, "q_lat", "q_lon", "q_").withColumn(
         "level", F.least(F.coalesce(F.col("dense_level") + 1, F.lit(top)), F.lit(top))
     )
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.geo import haversine_m, meters_to_miles, miles_2dp, whole_miles
@@ -304,40 +304,32 @@ def _best_per_point(address_points: DataFrame, supplier_points: DataFrame, k: in
     ).select(F.col("q_lat").alias("lat"), F.col("q_lon").alias("lon"), "supplier_id", "miles", "distance_m")
 
 
-def _nearest_for(
-    placed: DataFrame, key: str, address_points: DataFrame, supplier_points: DataFrame
-) -> DataFrame:
+def _nearest_for(placed: DataFrame, key: str, supplier_points: DataFrame) -> DataFrame:
     """Nearest (address, supplier) per ``key`` among ``placed`` address-point rows.
 
-    Ranking is by rounded miles (NULL last), then supplier id, then address id. Rows whose
-    every pair has a NULL distance (no full point on one side) fall back to the lowest
-    placed supplier id and the lowest address id, with a NULL distance.
+    Ranking is by rounded miles (NULL last), then supplier id, then address id. A row
+    whose point is not full has a NULL distance to every supplier, so it pairs with the
+    lowest placed supplier id; with no placed supplier at all there is no result.
     """
-    best = _best_per_point(address_points, supplier_points, 1)
-    scored = placed.where(_full()).join(best, ["lat", "lon"])
+    best = _best_per_point(placed, supplier_points, 1)
+    lowest = supplier_points.agg(F.min("supplier_id").alias("_lowest")).where(F.col("_lowest").isNotNull())
+    scored = (
+        placed.join(best, ["lat", "lon"], "left")
+        .crossJoin(F.broadcast(lowest))
+        .withColumn("supplier_id", F.coalesce("supplier_id", "_lowest"))
+    )
     keep = list(dict.fromkeys([key, "address_id"]))
-    w = Window.partitionBy(key).orderBy(F.col("miles").asc(), F.col("supplier_id").asc(), F.col("address_id").asc())
-    chosen = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
+    order = [F.col("miles").asc_nulls_last(), F.col("supplier_id").asc(), F.col("address_id").asc()]
+    return top_n_per_group(scored, key, order, 1, "_r").select(
         *keep, "supplier_id", F.col("miles").alias("distance_in_miles")
     )
-    # Keys with no non-NULL pair: every pair ties at NULL.
-    lowest_supplier = supplier_points.agg(F.min("supplier_id").alias("supplier_id")).where(F.col("supplier_id").isNotNull())
-    unscored = (
-        placed.join(chosen.select(key), key, "left_anti")
-        .groupBy(key)
-        .agg(F.min("address_id").alias("_first_address"))
-        .crossJoin(F.broadcast(lowest_supplier))
-        .withColumn("address_id", F.col("_first_address") if key != "address_id" else F.col(key))
-        .select(*keep, "supplier_id", F.lit(None).cast("double").alias("distance_in_miles"))
-    )
-    return chosen.unionByName(unscored)
 
 
 def nearest_supplier(customers: DataFrame, addresses: DataFrame, suppliers: DataFrame, cities: DataFrame) -> DataFrame:
     """For every customer with a placed address, the nearest placed supplier over their addresses."""
     placed = geocode_addresses(addresses, cities).join(customers.select("customer_id"), "customer_id", "left_semi")
     sp = _supplier_points(suppliers, cities)
-    chosen = _nearest_for(placed, "customer_id", placed, sp)
+    chosen = _nearest_for(placed, "customer_id", sp)
     addr = addresses.select("address_id", "customer_city", "customer_state")
     sup = suppliers.select("supplier_id", "supplier_name", "supplier_city", "supplier_state")
     people = customers.select("customer_id", "first_name", "last_name")
@@ -360,7 +352,7 @@ def nearest_supplier_per_address(addresses: DataFrame, suppliers: DataFrame, cit
     """For every placed address, the nearest placed supplier and the distance in miles."""
     placed = geocode_addresses(addresses, cities)
     sp = _supplier_points(suppliers, cities)
-    chosen = _nearest_for(placed, "address_id", placed, sp)
+    chosen = _nearest_for(placed, "address_id", sp)
     return chosen.join(addresses.select("address_id", "customer_id"), "address_id").select(
         "address_id", "customer_id", "supplier_id", "distance_in_miles"
     )
