@@ -178,3 +178,35 @@ def within_radius(queries: DataFrame, targets: DataFrame, radius_miles: float) -
     pairs = q.join(t, ["cx", "cy", "cz"]).drop("cx", "cy", "cz")
     pairs = pairs.withColumn("distance_m", haversine_m("q_lat", "q_lon", "t_lat", "t_lon"))
     return pairs.where(meters_to_miles("distance_m") <= F.lit(radius_miles))
+
+
+def within_radii(queries: DataFrame, targets: DataFrame, radius_col: str = "radius_miles", levels=LEVEL_MILES) -> DataFrame:
+    """Pairs of (query, target) at most the query's own radius apart (unrounded miles).
+
+    ``queries`` has ``q_lat, q_lon`` and ``radius_col`` (NULL means unbounded) plus any
+    keys; ``targets`` has ``t_lat, t_lon`` plus any keys. Each query searches the 27
+    cells around it at the finest level whose cell exceeds its radius, so a query with a
+    small radius touches only nearby targets.
+    """
+    sizes = _cell_sizes(levels)
+    top = len(sizes) - 1
+    by_level = _targets_by_level(targets, sizes)
+    size_arr = F.array(*[F.lit(s) for s in sizes])
+    arc = F.col(radius_col) * F.lit(1609.0 / 6_371_008.8)
+    need = F.when(arc >= F.lit(math.pi), F.lit(2.0)).otherwise(F.lit(2.0) * F.sin(arc / 2))
+    fits = [F.when(F.lit(s) > need * F.lit(1 + 1e-9), F.lit(i)) for i, s in enumerate(sizes)]
+    level = F.coalesce(F.least(*fits), F.lit(top)) if len(fits) > 1 else F.lit(top)
+    q = _with_xyz(queries, "q_lat", "q_lon", "q_").withColumn(
+        "level", F.when(F.col(radius_col).isNull(), F.lit(top)).otherwise(level)
+    )
+    q = q.withColumn("_size", F.element_at(size_arr, F.col("level") + 1)).withColumn("_off", F.explode(_neighbour_offsets()))
+    q = q.withColumns(
+        {
+            "cx": _cell(F.col("q_x"), F.col("_size")) + F.col("_off.dx"),
+            "cy": _cell(F.col("q_y"), F.col("_size")) + F.col("_off.dy"),
+            "cz": _cell(F.col("q_z"), F.col("_size")) + F.col("_off.dz"),
+        }
+    ).drop("_off", "_size", "q_x", "q_y", "q_z")
+    pairs = q.join(by_level, ["level", "cx", "cy", "cz"]).drop("level", "cx", "cy", "cz")
+    pairs = pairs.withColumn("distance_m", haversine_m("q_lat", "q_lon", "t_lat", "t_lon"))
+    return pairs.where(F.col(radius_col).isNull() | (meters_to_miles("distance_m") <= F.col(radius_col)))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import haversine_m, meters_to_miles, miles_2dp, whole_miles
 from larder.functions.text import full_name, lower_key, upper_key
-from larder.operators.nearest import knn_candidates, within_radius
+from larder.operators.nearest import knn_candidates, within_radii, within_radius
 from larder.operators.ranking import top_n_per_group
 from larder.plans import reference_sql
 from larder.sources import inline_values, load, publish_and_read
@@ -436,6 +436,100 @@ def suppliers_within_radius(addresses: DataFrame, suppliers: DataFrame, cities:
     )
 
 
+# ---------------------------------------------------------------------------
+# Greedy site selection
+
+
+def _point_set_weights(customers: DataFrame, addresses: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers grouped by their set of full points: (points, n) and its member points."""
+    placed = geocode_addresses(addresses, cities).where(_full()).join(customers.select("customer_id"), "customer_id", "left_semi")
+    sets = placed.groupBy("customer_id").agg(F.array_sort(F.collect_set(F.struct("lat", "lon"))).alias("points"))
+    weights = sets.groupBy("points").agg(F.count(F.lit(1)).alias("n"))
+    members = weights.select("points", F.explode("points").alias("p")).select(
+        "points", F.col("p.lat").alias("q_lat"), F.col("p.lon").alias("q_lon")
+    )
+    return weights, members
+
+
+def supplier_site_selection(
+    customers: DataFrame, addresses: DataFrame, suppliers: DataFrame, cities: DataFrame, k: int = 5
+) -> DataFrame:
+    """Add ``k`` sites one at a time, each the gazetteer place that most cuts total distance.
+
+    A customer's cost is the unrounded miles from its nearest point to its nearest site.
+    Customers with the same set of points are one weighted row. At each step a candidate
+    place can only help customers whose current cost exceeds their distance to it, so it
+    is paired only with points within that cost (a per-point radius search); candidates
+    with no such pair help nobody. Costs are checkpointed after every step.
+
+    With no supplier placed, every cost starts infinite and the first step compares every
+    point set with every candidate; the gazetteer bounds both sides.
+    """
+    spark = customers.sparkSession
+    weights, members = _point_set_weights(customers, addresses, cities)
+    candidates = distinct_cities(cities).where(_full()).select(
+        "city_name", "state_abbr", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")
+    ).distinct()
+    sites = geocode_suppliers(suppliers, cities).where(_full()).select(
+        F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")
+    ).distinct().withColumn("site", F.struct("t_lat", "t_lon"))
+
+    points = members.select("q_lat", "q_lon").distinct()
+    near = knn_candidates(points, sites, "site", k=1).groupBy("q_lat", "q_lon").agg(F.min("distance_m").alias("_d"))
+    point_cost = members.join(near, ["q_lat", "q_lon"], "left")
+    # NULL cost means no site yet (infinite).
+    costs = point_cost.groupBy("points").agg(F.min(meters_to_miles("_d")).alias("cost")).join(weights, "points")
+    costs = costs.checkpoint()
+
+    chosen = []
+    for step in range(1, k + 1):
+        reach = members.join(costs.select("points", "cost"), "points")
+        radius = reach.groupBy("q_lat", "q_lon").agg(
+            F.when(F.count_if(F.col("cost").isNull()) > 0, F.lit(None)).otherwise(F.max("cost")).alias("radius_miles")
+        )
+        pairs = within_radii(radius, candidates, "radius_miles").select(
+            "q_lat", "q_lon", "city_name", "state_abbr", "t_lat", "t_lon", "distance_m"
+        )
+        per_set = (
+            members.join(pairs, ["q_lat", "q_lon"])
+            .groupBy("points", "city_name", "state_abbr", "t_lat", "t_lon")
+            .agg(F.min(meters_to_miles("distance_m")).alias("d"))
+            .join(costs, "points")
+        )
+        unbounded = costs.where(F.col("cost").isNull()).limit(1).count() > 0
+        if unbounded:
+            scored = per_set.groupBy("city_name", "state_abbr", "t_lat", "t_lon").agg(
+                F.sum(F.col("n") * F.least(F.coalesce("cost", F.col("d")), F.col("d"))).alias("total")
+            )
+            order = [F.col("total").asc()]
+        else:
+            scored = per_set.groupBy("city_name", "state_abbr", "t_lat", "t_lon").agg(
+                F.sum(F.col("n") * F.greatest(F.col("cost") - F.col("d"), F.lit(0.0))).alias("gain")
+            )
+            scored = candidates.join(scored, ["city_name", "state_abbr", "t_lat", "t_lon"], "left").withColumn(
+                "gain", F.coalesce("gain", F.lit(0.0))
+            )
+            order = [F.col("gain").desc()]
+        order += [F.col(c).asc() for c in ("city_name", "state_abbr", "t_lat", "t_lon")]
+        best = scored.orderBy(*order).limit(1).collect()
+        if not best:
+            break
+        w = best[0]
+        d = meters_to_miles(
+            F.aggregate(
+                "points",
+                F.lit(None).cast("double"),
+                lambda acc, p: F.least(acc, haversine_m(p["lat"], p["lon"], F.lit(w.t_lat), F.lit(w.t_lon))),
+            )
+        )
+        costs = costs.withColumn("cost", F.least(F.coalesce("cost", d), d)).checkpoint()
+        total = costs.agg(F.sum(F.col("n") * F.col("cost"))).collect()[0][0]
+        chosen.append((step, w.city_name, w.state_abbr, w.t_lat, w.t_lon, float(total) if total is not None else None))
+    return spark.createDataFrame(
+        chosen, "step int, city_name string, state_abbr string, lat double, lon double, total_miles double"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over stored tables: (spark, folder of Parquet tables) -> DataFrame
 
@@ -530,3 +624,7 @@ def run_supplier_customer_load(spark, base):
 
 def run_suppliers_within_radius(spark, base):
     return suppliers_within_radius(*_t(spark, base, "customer_address", "supplier_info", "us_cities"))
+
+
+def run_supplier_site_selection(spark, base):
+    return supplier_site_selection(*_t(spark, base, "customer_data", "customer_address", "supplier_info", "us_cities"))
