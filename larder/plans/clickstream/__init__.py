@@ -222,14 +222,14 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_sessions(events: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_daily_sessions(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day, an estimate of distinct sessions (HyperLogLog++, relative error ``rsd``)."""
     return events.where(F.col("session_id").isNotNull()).groupBy(F.to_date("event_timestamp").alias("day")).agg(
         F.approx_count_distinct("session_id", rsd).alias("approx_sessions")
     )
 
 
-def approx_unique_sessions(events: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_unique_sessions(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """An estimate of distinct non-NULL sessions in one pass, with no shuffle of ids."""
     return events.agg(F.approx_count_distinct("session_id", rsd).alias("approx_sessions"))
 
