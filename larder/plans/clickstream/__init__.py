@@ -222,8 +222,12 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_sessions(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day, an estimate of distinct sessions (HyperLogLog++, relative error ``rsd``)."""
+def approx_daily_sessions(events: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Per day, an estimate of distinct sessions (HyperLogLog++, relative error ``rsd``).
+
+    Days hold few sessions, where a 2% bound leaves no room for error, so the default
+    sketch is large enough to count small days exactly.
+    """
     return events.where(F.col("session_id").isNotNull()).groupBy(F.to_date("event_timestamp").alias("day")).agg(
         F.approx_count_distinct("session_id", rsd).alias("approx_sessions")
     )
