@@ -32,6 +32,7 @@ from larder.functions.text import full_name, lower_key, upper_key
 from larder.operators.nearest import knn_candidates, within_radii, within_radius
 from larder.operators.ranking import top_n_per_group
 from larder.plans import reference_sql
+from larder.session import ensure_checkpoint_root
 from larder.sources import inline_values, load, publish_and_read
 
 # Watched places of the affected-customers report: lower-case (city, state) pairs.
@@ -466,6 +467,7 @@ def supplier_site_selection(
     point set with every candidate; the gazetteer bounds both sides.
     """
     spark = customers.sparkSession
+    ensure_checkpoint_root(spark)
     weights, members = _point_set_weights(customers, addresses, cities)
     candidates = distinct_cities(cities).where(_full()).select(
         "city_name", "state_abbr", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")

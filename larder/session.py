@@ -7,6 +7,8 @@ or hurt badly at scale (adaptive execution and its skew handling).
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RUNTIME_SETTINGS = {
@@ -37,3 +39,19 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     except Exception:
         configured = None
     return configured or None
+
+
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder; in local mode one is made when none is set.
+
+    On a cluster the folder must be named by ``spark.checkpoint.dir`` (shared storage),
+    because a machine-local folder would be lost with its executor.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
+    root = tempfile.mkdtemp(prefix="larder-checkpoints-")
+    spark.sparkContext.setCheckpointDir(root)
+    return checkpoint_root(spark)

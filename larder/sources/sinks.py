@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.session import checkpoint_root
+from larder.session import ensure_checkpoint_root
 
 
 def _version_name() -> str:
@@ -26,10 +26,7 @@ def _version_name() -> str:
 
 def default_table_root(spark: SparkSession) -> str:
     """Tables go beside the cluster's shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir (a shared folder) or pass a table root")
-    return root.rstrip("/") + "/tables"
+    return ensure_checkpoint_root(spark).rstrip("/") + "/tables"
 
 
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
