@@ -437,6 +437,21 @@ def suppliers_within_radius(addresses: DataFrame, suppliers: DataFrame, cities:
     )
 
 
+def supplier_gaps(nearest: DataFrame, far_miles: float = 100.0) -> DataFrame:
+    """Per customer state (trimmed, upper-cased), customers far from their nearest supplier.
+
+    Starts from ``nearest_supplier`` rows: ``customers`` placed, ``far_customers`` whose
+    distance exceeds ``far_miles`` (NULL distances are not far), ``max_distance_miles``
+    and ``avg_distance_miles`` over known distances. It shows where a new site would help.
+    """
+    return nearest.groupBy(upper_key("customer_state").alias("state")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("distance_in_miles") > F.lit(far_miles)).alias("far_customers"),
+        F.max("distance_in_miles").alias("max_distance_miles"),
+        F.avg("distance_in_miles").alias("avg_distance_miles"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Greedy site selection
 
@@ -472,6 +487,8 @@ def supplier_site_selection(
     candidates = distinct_cities(cities).where(_full()).select(
         "city_name", "state_abbr", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")
     ).distinct()
+    # The point sets and candidates are read once per step; keep them for the loop.
+    kept = [weights.persist(), members.persist(), candidates.persist()]
     sites = geocode_suppliers(suppliers, cities).where(_full()).select(
         F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")
     ).distinct().withColumn("site", F.struct("t_lat", "t_lon"))
@@ -527,6 +544,8 @@ def supplier_site_selection(
         costs = costs.withColumn("cost", F.least(F.coalesce("cost", d), d)).checkpoint()
         total = costs.agg(F.sum(F.col("n") * F.col("cost"))).collect()[0][0]
         chosen.append((step, w.city_name, w.state_abbr, w.t_lat, w.t_lon, float(total) if total is not None else None))
+    for df in kept:
+        df.unpersist()
     return spark.createDataFrame(
         chosen, "step int, city_name string, state_abbr string, lat double, lon double, total_miles double"
     )
@@ -630,3 +649,7 @@ def run_suppliers_within_radius(spark, base):
 
 def run_supplier_site_selection(spark, base):
     return supplier_site_selection(*_t(spark, base, "customer_data", "customer_address", "supplier_info", "us_cities"))
+
+
+def run_supplier_gaps(spark, base):
+    return supplier_gaps(run_nearest_supplier(spark, base))

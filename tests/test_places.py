@@ -27,6 +27,7 @@ JOBS = [
     ("k_nearest_suppliers", places.run_k_nearest_suppliers),
     ("supplier_customer_load", places.run_supplier_customer_load),
     ("suppliers_within_radius", places.run_suppliers_within_radius),
+    ("supplier_gaps", places.run_supplier_gaps),
 ]
 
 
