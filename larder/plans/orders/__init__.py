@@ -174,20 +174,26 @@ def costliest_lines_per_customer(orders: DataFrame, lineitem: DataFrame, n: int
 
 
 def spend_by_segment_priority(customer: DataFrame, orders: DataFrame, lineitem: DataFrame) -> DataFrame:
-    """Order-line spend per upper-cased market segment and order priority."""
+    """Order-line spend per upper-cased market segment and order priority.
+
+    Lines are first summed per order (combined before the shuffle), so the joins and the
+    distinct counts run over one row per order instead of one per line.
+    """
+    per_order = lineitem.groupBy(F.col("l_orderkey").alias("order_key")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("l_extendedprice").alias("_spend")
+    )
     o = orders.select(
         F.col("o_orderkey").alias("order_key"),
         F.col("o_custkey").alias("customer_key"),
         F.upper("o_orderpriority").alias("priority"),
     )
     c = customer.select(F.col("c_custkey").alias("customer_key"), F.upper("c_mktsegment").alias("segment"))
-    line = lineitem.select(F.col("l_orderkey").alias("order_key"), F.col("l_extendedprice").alias("price"))
-    lines = line.join(o, "order_key").join(c, "customer_key")
-    return lines.groupBy("segment", "priority").agg(
+    placed = per_order.join(o, "order_key").join(c, "customer_key")
+    return placed.groupBy("segment", "priority").agg(
         F.count_distinct("customer_key").alias("customers"),
-        F.count_distinct("order_key").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("price").cast("decimal(22,2)").alias("spend"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_spend").cast("decimal(22,2)").alias("spend"),
     )
 
 
