@@ -391,6 +391,29 @@ def next_viewed_recipes(events: DataFrame, n: int = 5, bucket_unit: str = "hour"
     return ranked.select("from_recipe_id", F.col("rank").cast("int"), "to_recipe_id", "transitions")
 
 
+def recipe_view_paths(events: DataFrame, n: int = 20, bucket_unit: str = "hour") -> DataFrame:
+    """The ``n`` most common runs of three consecutive recipe views within a session.
+
+    Views as in ``next_viewed_recipes`` (de-duplicated, with a recipe id, NULL session
+    ignored), ordered by time then event id. Every view with two following views gives
+    one path (repeats of a recipe allowed); paths are counted with the sessions they
+    occur in, ranked by count, then by the three recipe ids.
+    """
+    views = kinds(events).where(
+        (F.col("kind") == "view_recipe") & F.col("recipe_id").isNotNull() & F.col("session_id").isNotNull()
+    ).select("session_id", "event_timestamp", "event_id", "recipe_id")
+    order = ["event_timestamp", "event_id"]
+    bucket = time_bucket("event_timestamp", bucket_unit)
+    one = next_in_order(views, "session_id", order, "recipe_id", bucket, "recipe_2")
+    two = next_in_order(one, "session_id", order, "recipe_2", bucket, "recipe_3")
+    paths = two.where(F.col("recipe_3").isNotNull()).groupBy(F.col("recipe_id").alias("recipe_1"), "recipe_2", "recipe_3").agg(
+        F.count(F.lit(1)).alias("paths"), F.count_distinct("session_id").alias("sessions")
+    )
+    order_by = [F.col("paths").desc(), F.col("recipe_1").asc(), F.col("recipe_2").asc(), F.col("recipe_3").asc()]
+    best = top_k(paths, order_by, n)
+    return best.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias("rank"), "recipe_1", "recipe_2", "recipe_3", "paths", "sessions")
+
+
 def inactivity_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, bucket_unit: str = "hour") -> DataFrame:
     """Visits: runs of a session's events with no silence longer than the gap."""
     d = dedupe_activity(events).where(F.col("session_id").isNotNull()).select("session_id", "event_timestamp")
@@ -529,5 +552,9 @@ def run_next_viewed_recipes(spark, base):
     return next_viewed_recipes(_events(spark, base))
 
 
+def run_recipe_view_paths(spark, base):
+    return recipe_view_paths(_events(spark, base))
+
+
 def run_inactivity_sessions(spark, base):
     return inactivity_sessions(_events(spark, base))

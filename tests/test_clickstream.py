@@ -30,6 +30,7 @@ JOBS = [
     "popular_searches",
     "next_viewed_recipes",
     "inactivity_sessions",
+    "recipe_view_paths",
 ]
 
 
