@@ -395,9 +395,15 @@ def approx_nearest_supplier(addresses: DataFrame, suppliers: DataFrame, cities:
 
 
 def supplier_customer_load(nearest: DataFrame) -> DataFrame:
-    """Customers per supplier as their nearest, with the mean distance (NULLs ignored)."""
+    """Customers per supplier as their nearest, with the mean distance (NULLs ignored).
+
+    Distances have two decimals, so they are summed exactly and divided once: the mean
+    does not depend on the order partial sums arrive in.
+    """
+    exact = F.col("distance_in_miles").cast("decimal(20,2)")
     return nearest.groupBy("supplier_id").agg(
-        F.count(F.lit(1)).alias("customers"), F.avg("distance_in_miles").alias("avg_distance_miles")
+        F.count(F.lit(1)).alias("customers"),
+        (F.sum(exact).cast("double") / F.count(exact)).alias("avg_distance_miles"),
     )
 
 
@@ -448,7 +454,9 @@ def supplier_gaps(nearest: DataFrame, far_miles: float = 100.0) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("distance_in_miles") > F.lit(far_miles)).alias("far_customers"),
         F.max("distance_in_miles").alias("max_distance_miles"),
-        F.avg("distance_in_miles").alias("avg_distance_miles"),
+        (F.sum(F.col("distance_in_miles").cast("decimal(20,2)")).cast("double") / F.count("distance_in_miles")).alias(
+            "avg_distance_miles"
+        ),
     )
 
 
@@ -542,7 +550,8 @@ def supplier_site_selection(
             )
         )
         costs = costs.withColumn("cost", F.least(F.coalesce("cost", d), d)).checkpoint()
-        total = costs.agg(F.sum(F.col("n") * F.col("cost"))).collect()[0][0]
+        # Summed as decimals, so the total does not depend on the order partial sums arrive in.
+        total = costs.agg(F.sum((F.col("n") * F.col("cost")).cast("decimal(38,12)"))).collect()[0][0]
         chosen.append((step, w.city_name, w.state_abbr, w.t_lat, w.t_lon, float(total) if total is not None else None))
     for df in kept:
         df.unpersist()
