@@ -152,14 +152,17 @@ def tag_sets(recipes: DataFrame) -> DataFrame:
 
 
 def approx_similar_recipes(
-    recipes: DataFrame, threshold: float = 0.5, bands: int = 10, rows_per_band: int = 4
+    recipes: DataFrame, threshold: float = 0.5, bands: int = 16, rows_per_band: int = 6
 ) -> DataFrame:
     """Recipe pairs whose tag sets have Jaccard similarity at least ``threshold``.
 
     Identical tag sets are handled once: recipes are grouped by their set, the sets are
     banded with ``bands`` x ``rows_per_band`` MinHash values, sets sharing a band bucket
     become candidates, and candidates are scored exactly. A pair with similarity ``s``
-    is found with probability ``1 - (1 - s**rows_per_band)**bands`` (0.995 at s = 0.8).
+    is found with probability ``1 - (1 - s**rows_per_band)**bands`` (0.992 at s = 0.8).
+    Six values per band keep buckets small: a popular tag is the minimum of all six
+    hashes for only ``1 / size**6`` of the sets carrying it, so no bucket gathers a large
+    share of unrelated recipes.
     """
     sets = tag_sets(recipes)
     distinct_sets = sets.select("tags").distinct().withColumn("set_id", F.xxhash64("tags"))
