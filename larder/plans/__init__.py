@@ -15,6 +15,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(package: str, name: str) -> str:
+def plain_sql(package: str, name: str) -> str:
     """The SQL text ``<name>.sql`` stored beside the jobs of ``package``."""
     return resources.files(package).joinpath(f"{name}.sql").read_text()

@@ -4,7 +4,7 @@ The log (``website_activity``) has one row per *delivered* event: an event can a
 twice as an exact copy, late, with a NULL session, or with a payload that is not JSON.
 Two kinds of jobs read it:
 
-- the original web metrics (``session_metrics`` and its parts ``event_positions``,
+- the two headline web metrics (``session_metrics`` and its parts ``event_positions``,
   ``first_view_positions``, ``running_session_span``, plus ``recipe_view_counts``) keep
   every delivered row, as the metrics were defined over the raw log;
 - every other report first keeps one row per ``event_id`` (``dedupe_activity``), then
@@ -34,11 +34,11 @@ from larder.operators.sequence import (
     split_on_gaps,
     time_bucket,
 )
-from larder.plans import reference_sql
+from larder.plans import plain_sql
 from larder.sources import load, publish_and_read
 
 EVENT_COLUMNS = ["event_id", "session_id", "event_timestamp", "event_details"]
-# Pattern of the original recipe-view metric; ``_`` matches any one character.
+# Pattern of the headline recipe-view metric; ``_`` matches any one character.
 VIEW_PATTERN = "%view_recipe%"
 # Pattern selecting payloads that mention recipes at all.
 RECIPE_PATTERN = "%recipe%"
@@ -47,7 +47,7 @@ VISIT_GAP_SECONDS = 30 * 60
 
 
 def sql(name: str) -> str:
-    return reference_sql(__name__, name)
+    return plain_sql(__name__, name)
 
 
 def _in_time(events: DataFrame, bucket_unit: str) -> Column:
@@ -55,7 +55,7 @@ def _in_time(events: DataFrame, bucket_unit: str) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# The original metrics, over every delivered row
+# The headline metrics, over every delivered row
 
 
 def event_positions(events: DataFrame, bucket_unit: str = "minute") -> DataFrame:
@@ -103,7 +103,7 @@ def running_session_span(events: DataFrame, id_width: int = 1 << 20) -> DataFram
 def session_metrics(events: DataFrame, pattern: str = VIEW_PATTERN) -> DataFrame:
     """One row: mean running session span and mean first position of recipe-view rows.
 
-    Both are the original definitions over raw rows, rounded half up to one decimal.
+    Both are defined over raw delivered rows and rounded half up to one decimal.
     """
     span = running_session_span(events).agg(
         F.sum(F.col("span_seconds").cast("decimal(38,0)")).alias("_s"), F.count("span_seconds").alias("_n")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.ranking import list_in_order, pivot_ranked, rank_with_ties, top_k
-from larder.plans import reference_sql
+from larder.plans import plain_sql
 from larder.sources import load_customer, load_lineitem, load_orders, publish_and_read
 
 SEGMENT = "AUTOMOBILE"
@@ -42,7 +42,7 @@ SUMMARY_COLUMNS = [
 
 
 def sql(name: str) -> str:
-    return reference_sql(__name__, name)
+    return plain_sql(__name__, name)
 
 
 def order_lines(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def summarize_ranked_lines(ranked: DataFrame, slots: Sequence[int] = (1, 2, 2))
 
     Slot ``i`` takes the largest part key, quantity and price among lines of rank
     ``slots[i-1]``, each maximised separately. The default repeats rank 2 in slot 3,
-    as the original report does.
+    which is how the urgent-order summary is defined.
     """
     aggs = [
         F.max("order_date").alias("last_order_date"),

@@ -31,7 +31,7 @@ from larder.functions.geo import haversine_m, meters_to_miles, miles_2dp, whole_
 from larder.functions.text import full_name, lower_key, upper_key
 from larder.operators.nearest import knn_candidates, within_radii, within_radius
 from larder.operators.ranking import top_n_per_group
-from larder.plans import reference_sql
+from larder.plans import plain_sql
 from larder.session import ensure_checkpoint_root
 from larder.sources import inline_values, load, publish_and_read
 
@@ -50,7 +50,7 @@ ANCHORS = (("chicago", "CHICAGO", "IL"), ("gary", "GARY", "IN"))
 
 
 def sql(name: str) -> str:
-    return reference_sql(__name__, name)
+    return plain_sql(__name__, name)
 
 
 def _full(lat: str = "lat", lon: str = "lon"):

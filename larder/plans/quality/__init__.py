@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import lower_key
-from larder.plans import reference_sql
+from larder.plans import plain_sql
 from larder.sources import RAW_TABLES, load, publish_and_read
 
 # Longest plausible preparation time, in minutes (one week).
@@ -20,7 +20,7 @@ MAX_MINUTES = 10_080
 
 
 def sql(name: str) -> str:
-    return reference_sql(__name__, name)
+    return plain_sql(__name__, name)
 
 
 def column_profile(name: str, df: DataFrame) -> DataFrame:

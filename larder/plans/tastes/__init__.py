@@ -9,7 +9,7 @@ together.
 Per-customer rankings keep only ranks 1 to 3 through ``WindowGroupLimit``, so a
 customer with a huge number of answers sends a handful of rows per map task through
 the shuffle. The location-filtered preference pivot (``customer_top_preferences``)
-repeats each answer once per matching address point, as the original report did; it
+repeats each answer once per matching address point, as the report is defined; it
 computes that repetition arithmetically (slot ``p`` holds rank ``ceil(p / m)`` for a
 customer with ``m`` matching points) instead of materialising the repeated join.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import lower_key
 from larder.operators.ranking import top_n_per_group
-from larder.plans import reference_sql
+from larder.plans import plain_sql
 from larder.plans.places import geocode_addresses
 from larder.sources import load, publish_and_read
 
@@ -29,7 +29,7 @@ PREF_COLUMNS = ["customer_id", "email", "first_name", "pref_1", "pref_2", "pref_
 
 
 def sql(name: str) -> str:
-    return reference_sql(__name__, name)
+    return plain_sql(__name__, name)
 
 
 def ranked_customer_tags(survey: DataFrame, tags: DataFrame, n: int = 3) -> DataFrame:

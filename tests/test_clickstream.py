@@ -36,7 +36,7 @@ JOBS = [
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_plain_sql(spark, request, which, name):
     base = request.getfixturevalue(which)
     job = getattr(clickstream, f"run_{name}")
     assert_same_rows(job(spark, base), base, clickstream.sql(name))

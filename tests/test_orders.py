@@ -20,7 +20,7 @@ JOBS = [
 
 @pytest.mark.parametrize("name,job", JOBS, ids=[j[0] for j in JOBS])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, name, job):
+def test_matches_plain_sql(spark, request, which, name, job):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), base, orders.sql(name))
 

@@ -1,4 +1,4 @@
-"""Hand-sized cases for behaviours of the original reports that change answers.
+"""Hand-sized cases for report behaviours that look like slips but define the answers.
 
 All names, places and events below are made up for the tests.
 """

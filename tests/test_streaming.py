@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder import streaming
-from larder.plans import clickstream, reference_sql
+from larder.plans import clickstream, plain_sql
 from larder.sources import load
 from support import normalise, sql_rows
 
@@ -42,7 +42,7 @@ def _same(got_df, want_rows):
 def test_dedupe_survives_restart(spark, sf01):
     out = _run_in_two_steps(spark, sf01, streaming.start_dedupe_activity)
     got = spark.read.parquet(out).select(*clickstream.EVENT_COLUMNS)
-    _same(got, sql_rows(sf01, reference_sql("larder.streaming", "stream_dedupe_activity")))
+    _same(got, sql_rows(sf01, plain_sql("larder.streaming", "stream_dedupe_activity")))
 
 
 @pytest.mark.parametrize(
@@ -80,7 +80,7 @@ def test_dedupe_survives_restart(spark, sf01):
 )
 def test_stream_result_after_restart_equals_batch(spark, sf01, name, start, read):
     out = _run_in_two_steps(spark, sf01, start)
-    _same(read(spark, out), sql_rows(sf01, reference_sql("larder.streaming", name)))
+    _same(read(spark, out), sql_rows(sf01, plain_sql("larder.streaming", name)))
 
 
 def test_payload_validation_clean_side_has_every_valid_event_once(spark, sf01):

@@ -21,14 +21,14 @@ QUALITY = ["survey_integrity", "recipe_catalog_validation", "shared_emails", "ra
 
 @pytest.mark.parametrize("name", TASTES)
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_tastes_match_reference_sql(spark, request, which, name):
+def test_tastes_match_plain_sql(spark, request, which, name):
     base = request.getfixturevalue(which)
     assert_same_rows(getattr(tastes, f"run_{name}")(spark, base), base, tastes.sql(name))
 
 
 @pytest.mark.parametrize("name", QUALITY)
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_quality_matches_reference_sql(spark, request, which, name):
+def test_quality_matches_plain_sql(spark, request, which, name):
     base = request.getfixturevalue(which)
     assert_same_rows(getattr(quality, f"run_{name}")(spark, base), base, quality.sql(name))
 
