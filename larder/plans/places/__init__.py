@@ -298,7 +298,11 @@ def _point_candidates(address_points: DataFrame, supplier_points: DataFrame, k:
 def _best_per_point(address_points: DataFrame, supplier_points: DataFrame, k: int, rounded: bool = True) -> DataFrame:
     """Per full address point, its ``k`` best distinct suppliers by (distance, supplier_id)."""
     c = _point_candidates(address_points, supplier_points, k)
-    per_supplier = c.groupBy("q_lat", "q_lon", "supplier_id").agg(F.min("distance_m").alias("distance_m"))
+    if k == 1:
+        # The best row overall is the best supplier; no per-supplier minimum is needed.
+        per_supplier = c
+    else:
+        per_supplier = c.groupBy("q_lat", "q_lon", "supplier_id").agg(F.min("distance_m").alias("distance_m"))
     per_supplier = per_supplier.withColumn("miles", miles_2dp("distance_m") if rounded else meters_to_miles("distance_m"))
     return top_n_per_group(
         per_supplier, ["q_lat", "q_lon"], [F.col("miles").asc(), F.col("supplier_id").asc()], k, "point_rank"
