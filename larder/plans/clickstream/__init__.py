@@ -35,7 +35,7 @@ from larder.operators.sequence import (
     time_bucket,
 )
 from larder.plans import plain_sql
-from larder.sources import load, publish_and_read
+from larder.sources import default_table_root, load, publish_and_read
 
 EVENT_COLUMNS = ["event_id", "session_id", "event_timestamp", "event_details"]
 # Pattern of the headline recipe-view metric; ``_`` matches any one character.
@@ -558,3 +558,22 @@ def run_recipe_view_paths(spark, base):
 
 def run_inactivity_sessions(spark, base):
     return inactivity_sessions(_events(spark, base))
+
+
+# Writing jobs: publish under the session's shared table root and return the stored rows.
+
+
+def save_dedupe_activity(spark, base):
+    return publish_dedupe_activity(spark, base, default_table_root(spark))
+
+
+def save_payload_fields(spark, base):
+    return publish_payload_fields(spark, base, default_table_root(spark))
+
+
+def save_malformed_payloads(spark, base):
+    return publish_malformed_payloads(spark, base, default_table_root(spark))
+
+
+def save_recipe_view_counts(spark, base):
+    return publish_recipe_view_counts(spark, base, default_table_root(spark))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.ranking import list_in_order, pivot_ranked, rank_with_ties, top_k
 from larder.plans import plain_sql
-from larder.sources import load_customer, load_lineitem, load_orders, publish_and_read
+from larder.sources import default_table_root, load_customer, load_lineitem, load_orders, publish_and_read
 
 SEGMENT = "AUTOMOBILE"
 PRIORITY = "1-URGENT"
@@ -236,3 +236,10 @@ def run_costliest_lines_per_customer(spark: SparkSession, base: str) -> DataFram
 
 def run_spend_by_segment_priority(spark: SparkSession, base: str) -> DataFrame:
     return spend_by_segment_priority(*_inputs(spark, base))
+
+
+# Writing jobs: publish under the session's shared table root and return the stored rows.
+
+
+def save_urgent_order_top_parts_all(spark, base):
+    return publish_urgent_order_top_parts_all(spark, base, default_table_root(spark))

@@ -33,7 +33,7 @@ from larder.operators.nearest import knn_candidates, within_radii, within_radius
 from larder.operators.ranking import top_n_per_group
 from larder.plans import plain_sql
 from larder.session import ensure_checkpoint_root
-from larder.sources import inline_values, load, publish_and_read
+from larder.sources import default_table_root, inline_values, load, publish_and_read
 
 # Watched places of the affected-customers report: lower-case (city, state) pairs.
 WATCHED_PLACES = (
@@ -666,3 +666,18 @@ def run_supplier_site_selection(spark, base):
 
 def run_supplier_gaps(spark, base):
     return supplier_gaps(run_nearest_supplier(spark, base))
+
+
+# Writing jobs: publish under the session's shared table root and return the stored rows.
+
+
+def save_geocode_addresses(spark, base):
+    return publish_geocode_addresses(spark, base, default_table_root(spark))
+
+
+def save_standardized_addresses(spark, base):
+    return publish_standardized_addresses(spark, base, default_table_root(spark))
+
+
+def save_unlocatable_addresses(spark, base):
+    return publish_unlocatable_addresses(spark, base, default_table_root(spark))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import lower_key
 from larder.plans import plain_sql
-from larder.sources import RAW_TABLES, load, publish_and_read
+from larder.sources import default_table_root, RAW_TABLES, load, publish_and_read
 
 # Longest plausible preparation time, in minutes (one week).
 MAX_MINUTES = 10_080
@@ -109,3 +109,14 @@ def publish_recipe_catalog_validation(spark, base, table_root):
 
 def run_shared_emails(spark, base):
     return shared_emails(load(spark, base, "customer_data"))
+
+
+# Writing jobs: publish under the session's shared table root and return the stored rows.
+
+
+def save_survey_integrity(spark, base):
+    return publish_survey_integrity(spark, base, default_table_root(spark))
+
+
+def save_recipe_catalog_validation(spark, base):
+    return publish_recipe_catalog_validation(spark, base, default_table_root(spark))

@@ -23,7 +23,7 @@ from larder.functions.text import lower_key
 from larder.operators.ranking import top_n_per_group
 from larder.plans import plain_sql
 from larder.plans.places import geocode_addresses
-from larder.sources import load, publish_and_read
+from larder.sources import default_table_root, load, publish_and_read
 
 PREF_COLUMNS = ["customer_id", "email", "first_name", "pref_1", "pref_2", "pref_3"]
 
@@ -207,3 +207,14 @@ def run_customer_profile(spark, base):
 def publish_customer_profile(spark, base, table_root):
     """Write a new version of the profile table; readers of the latest version see it replaced."""
     return publish_and_read(run_customer_profile(spark, base), table_root, "customer_profile")
+
+
+# Writing jobs: publish under the session's shared table root and return the stored rows.
+
+
+def save_recipe_tag_pairs(spark, base):
+    return publish_recipe_tag_pairs(spark, base, default_table_root(spark))
+
+
+def save_customer_profile(spark, base):
+    return publish_customer_profile(spark, base, default_table_root(spark))
