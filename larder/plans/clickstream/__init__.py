@@ -373,7 +373,7 @@ def popular_searches(events: DataFrame, n: int = 100) -> DataFrame:
     return best.select(rank.cast("int").alias("rank"), "phrase", "searches", "sessions")
 
 
-def next_viewed_recipes(events: DataFrame, n: int = 5, bucket_unit: str = "hour") -> DataFrame:
+def next_viewed_recipes(events: DataFrame, n: int = 5, bucket_unit: str = "minute") -> DataFrame:
     """Per recipe, the ``n`` recipes most often viewed next in the same session."""
     views = kinds(events).where(
         (F.col("kind") == "view_recipe") & F.col("recipe_id").isNotNull() & F.col("session_id").isNotNull()
@@ -391,7 +391,7 @@ def next_viewed_recipes(events: DataFrame, n: int = 5, bucket_unit: str = "hour"
     return ranked.select("from_recipe_id", F.col("rank").cast("int"), "to_recipe_id", "transitions")
 
 
-def recipe_view_paths(events: DataFrame, n: int = 20, bucket_unit: str = "hour") -> DataFrame:
+def recipe_view_paths(events: DataFrame, n: int = 20, bucket_unit: str = "minute") -> DataFrame:
     """The ``n`` most common runs of three consecutive recipe views within a session.
 
     Views as in ``next_viewed_recipes`` (de-duplicated, with a recipe id, NULL session
@@ -414,7 +414,7 @@ def recipe_view_paths(events: DataFrame, n: int = 20, bucket_unit: str = "hour")
     return best.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias("rank"), "recipe_1", "recipe_2", "recipe_3", "paths", "sessions")
 
 
-def inactivity_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, bucket_unit: str = "hour") -> DataFrame:
+def inactivity_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, bucket_unit: str = "minute") -> DataFrame:
     """Visits: runs of a session's events with no silence longer than the gap."""
     d = dedupe_activity(events).where(F.col("session_id").isNotNull()).select("session_id", "event_timestamp")
     split = split_on_gaps(d, "session_id", "event_timestamp", gap_seconds, time_bucket("event_timestamp", bucket_unit))
