@@ -73,11 +73,21 @@ def _cell(c: Column, size) -> Column:
 
 
 def _levels_frame(sizes: list[float]) -> Column:
-    return F.array(*[F.struct(F.lit(i).alias("level"), F.lit(s).alias("size")) for i, s in enumerate(sizes)])
+    """``array<struct<level, size>>`` literal, written as one SQL expression."""
+    items = ", ".join(f"named_struct('level', {i}, 'size', CAST({s!r} AS DOUBLE))" for i, s in enumerate(sizes))
+    return F.expr(f"array({items})")
+
+
+def _size_of_level(sizes: list[float]) -> Column:
+    """Cell size of the row's ``level``."""
+    items = ", ".join(f"CAST({s!r} AS DOUBLE)" for s in sizes)
+    return F.expr(f"element_at(array({items}), level + 1)")
 
 
 def _neighbour_offsets() -> Column:
-    return F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in _OFFSETS])
+    """The 27 cell offsets around a cell, written as one SQL expression."""
+    items = ", ".join(f"named_struct('dx', {a}, 'dy', {b}, 'dz', {c})" for a, b, c in _OFFSETS)
+    return F.expr(f"array({items})")
 
 
 def _targets_by_level(targets: DataFrame, sizes: list[float]) -> DataFrame:
@@ -132,8 +142,7 @@ def knn_candidates(
     )
 
     # 3. the 27 cells around the query at the chosen level
-    size = F.element_at(F.array(*[F.lit(s) for s in sizes]), F.col("level") + 1)
-    plan = plan.withColumn("_size", size).withColumn("_off", F.explode(_neighbour_offsets()))
+    plan = plan.withColumn("_size", _size_of_level(sizes)).withColumn("_off", F.explode(_neighbour_offsets()))
     probes = plan.select(
         "q_lat",
         "q_lon",
@@ -191,7 +200,6 @@ def within_radii(queries: DataFrame, targets: DataFrame, radius_col: str = "radi
     sizes = _cell_sizes(levels)
     top = len(sizes) - 1
     by_level = _targets_by_level(targets, sizes)
-    size_arr = F.array(*[F.lit(s) for s in sizes])
     arc = F.col(radius_col) * F.lit(1609.0 / 6_371_008.8)
     need = F.when(arc >= F.lit(math.pi), F.lit(2.0)).otherwise(F.lit(2.0) * F.sin(arc / 2))
     fits = [F.when(F.lit(s) > need * F.lit(1 + 1e-9), F.lit(i)) for i, s in enumerate(sizes)]
@@ -199,7 +207,7 @@ def within_radii(queries: DataFrame, targets: DataFrame, radius_col: str = "radi
     q = _with_xyz(queries, "q_lat", "q_lon", "q_").withColumn(
         "level", F.when(F.col(radius_col).isNull(), F.lit(top)).otherwise(level)
     )
-    q = q.withColumn("_size", F.element_at(size_arr, F.col("level") + 1)).withColumn("_off", F.explode(_neighbour_offsets()))
+    q = q.withColumn("_size", _size_of_level(sizes)).withColumn("_off", F.explode(_neighbour_offsets()))
     q = q.withColumns(
         {
             "cx": _cell(F.col("q_x"), F.col("_size")) + F.col("_off.dx"),
