@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.geo import haversine_m, meters_to_miles, miles_2dp, whole_miles
-from larder.functions.text import full_name, lower_key, upper_key
+from larder.functions.text import full_name, lower_key, trim_spaces, upper_key
 from larder.operators.nearest import knn_candidates, within_radii, within_radius
 from larder.operators.ranking import top_n_per_group
 from larder.plans import plain_sql
@@ -86,27 +86,44 @@ def ambiguous_places(cities: DataFrame) -> DataFrame:
 # Matching addresses and suppliers to places
 
 
+def geocode(
+    df: DataFrame,
+    cities: DataFrame,
+    city: str,
+    state: str,
+    how: str = "inner",
+    fold: str = "lower",
+    trim: bool = True,
+    distinct_places: bool = False,
+) -> DataFrame:
+    """``df`` with ``lat, lon`` of every gazetteer row whose name and state match its text.
+
+    Both sides are case-folded with ``fold`` (``lower`` or ``upper``) and, with ``trim``,
+    stripped of U+0020 at both ends. ``distinct_places`` matches the gazetteer without its
+    repeated rows; otherwise every stored row counts. ``how="left"`` keeps unmatched rows
+    with a NULL point. NULL text never matches.
+    """
+    case = F.lower if fold == "lower" else F.upper
+    key = (lambda c: case(trim_spaces(c))) if trim else (lambda c: case(F.col(c)))
+    source = distinct_cities(cities) if distinct_places else cities.select(
+        "city_name", "state_abbr", F.col("geo_location.lat").alias("lat"), F.col("geo_location.lon").alias("lon")
+    )
+    places = source.select(key("city_name").alias("_city"), key("state_abbr").alias("_state"), "lat", "lon")
+    keyed = df.withColumns({"_city": key(city), "_state": key(state)})
+    return keyed.join(places, ["_city", "_state"], how).drop("_city", "_state")
+
+
+ADDRESS_COLUMNS = ["address_id", "customer_id", "customer_city", "customer_state", "lat", "lon"]
+
+
 def geocode_addresses(addresses: DataFrame, cities: DataFrame) -> DataFrame:
     """Addresses with every distinct gazetteer point matching their cleaned city and state."""
-    places = distinct_cities(cities).select(
-        lower_key("city_name").alias("_city"), lower_key("state_abbr").alias("_state"), "lat", "lon"
-    )
-    a = addresses.withColumns({"_city": lower_key("customer_city"), "_state": lower_key("customer_state")})
-    return a.join(places, ["_city", "_state"]).select(
-        "address_id", "customer_id", "customer_city", "customer_state", "lat", "lon"
-    )
+    return geocode(addresses, cities, "customer_city", "customer_state", distinct_places=True).select(*ADDRESS_COLUMNS)
 
 
 def geocode_suppliers(suppliers: DataFrame, cities: DataFrame) -> DataFrame:
     """Suppliers with every gazetteer row (repeats kept) matching lower-cased, untrimmed text."""
-    places = cities.select(
-        F.lower("city_name").alias("_city"),
-        F.lower("state_abbr").alias("_state"),
-        F.col("geo_location.lat").alias("lat"),
-        F.col("geo_location.lon").alias("lon"),
-    )
-    s = suppliers.withColumns({"_city": F.lower("supplier_city"), "_state": F.lower("supplier_state")})
-    return s.join(places, ["_city", "_state"]).select(
+    return geocode(suppliers, cities, "supplier_city", "supplier_state", trim=False).select(
         "supplier_id", "supplier_name", "supplier_city", "supplier_state", "lat", "lon"
     )
 
@@ -117,15 +134,8 @@ def lookup_address_points(addresses: DataFrame, cities: DataFrame) -> DataFrame:
     Repeated gazetteer rows repeat the address; an address with no match keeps one row
     with a NULL point.
     """
-    places = cities.select(
-        upper_key("city_name").alias("_city"),
-        upper_key("state_abbr").alias("_state"),
-        F.col("geo_location.lat").alias("lat"),
-        F.col("geo_location.lon").alias("lon"),
-    )
-    a = addresses.withColumns({"_city": upper_key("customer_city"), "_state": upper_key("customer_state")})
-    return a.join(places, ["_city", "_state"], "left").select(
-        "address_id", "customer_id", "customer_city", "customer_state", "lat", "lon"
+    return geocode(addresses, cities, "customer_city", "customer_state", how="left", fold="upper").select(
+        *ADDRESS_COLUMNS
     )
 
 
@@ -259,15 +269,7 @@ def affected_customers(
     watched = watched_place_addresses(spark, addresses, places)
     people = watched.join(customers.select("customer_id", "first_name", "last_name"), "customer_id")
     people = people.withColumn("customer_name", full_name("first_name", "last_name"))
-    points = cities.select(
-        upper_key("city_name").alias("_city"),
-        upper_key("state_abbr").alias("_state"),
-        F.col("geo_location.lat").alias("lat"),
-        F.col("geo_location.lon").alias("lon"),
-    )
-    located = people.withColumns({"_city": upper_key("customer_city"), "_state": upper_key("customer_state")}).join(
-        points, ["_city", "_state"], "left"
-    )
+    located = geocode(people, cities, "customer_city", "customer_state", how="left", fold="upper")
     measured = with_anchor_miles(located, cities, anchors)
     return measured.join(active_answer_counts(survey), "customer_id").select(
         "customer_name",
