@@ -19,8 +19,10 @@ replay has the same content, so no output row is lost or repeated.
 - ``start_events_per_minute``     events and views per minute window, snapshot
 - ``start_active_sessions_sliding`` distinct sessions per 10-minute window sliding by 5
 - ``start_payload_validation``    quarantine and parsed clean events, appended
-- ``start_session_metrics``       corrected session metrics over all events so far
-- ``start_visits``                visits split at idle gaps over all events so far
+- ``start_session_metrics``       corrected session metrics over all events so far, from
+  per-session facts refreshed only for the sessions each batch touches
+- ``start_visits``                visits split at idle gaps; a batch re-splits only the
+  sessions it touches, reading back just their hash buckets of stored events
 - ``start_late_events``           events behind the stream's event-time high-water mark
 """
 
@@ -237,30 +239,98 @@ def start_payload_validation(events: DataFrame, out_dir: str, checkpoint: str, t
 
 
 CLEAN_SCHEMA = "event_id bigint, session_id string, event_timestamp timestamp_ntz, event_details string"
+# Session buckets of the stored events, so a batch reads back only the buckets it touched.
+SESSION_BUCKETS = 64
 
 
-def _recomputing_writer(out_dir: str, compute: Callable[[DataFrame], DataFrame]):
-    """Append new events to ``events``, then publish ``compute`` over all events so far."""
+def _session_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("session_id"), F.lit(SESSION_BUCKETS)).cast("int")
+
+
+def _events_of_touched_sessions(batch: DataFrame, out_dir: str, epoch: int) -> tuple[DataFrame, DataFrame]:
+    """Store the batch's events; return every stored event of the sessions it touched, and those sessions."""
+    spark = batch.sparkSession
+    clean = batch.select(*clickstream.EVENT_COLUMNS).where(F.col("session_id").isNotNull())
+    table = f"{out_dir}/events"
+    if epoch not in _complete_versions(spark, table):
+        clean.withColumn("_bucket", _session_bucket()).write.partitionBy("_bucket").mode("errorifexists").parquet(
+            f"{table}/{_version(epoch)}"
+        )
+    touched = clean.select("session_id").distinct()
+    buckets = [r[0] for r in touched.select(_session_bucket()).distinct().collect()]
+    versions = _complete_versions(spark, table)
+    paths = []
+    for e in sorted(versions):
+        for b in buckets:
+            p, fs = _hadoop_path(spark, f"{versions[e]}/_bucket={b}")
+            if fs.exists(p):
+                paths.append(p.toString())
+    if not paths:
+        return spark.createDataFrame([], CLEAN_SCHEMA), touched
+    stored = spark.read.schema(CLEAN_SCHEMA).parquet(*paths)
+    mine = stored.join(touched, "session_id", "left_semi")
+    return mine.select(*clickstream.EVENT_COLUMNS), touched
+
+
+def _per_session_writer(out_dir: str, compute: Callable[[DataFrame], DataFrame], finish=None):
+    """Recompute ``compute`` for the sessions a batch touched and merge it into the last snapshot.
+
+    Events are stored partitioned by a hash bucket of the session, so only the buckets of
+    touched sessions are read back; the snapshot keeps every other session's rows. With
+    ``finish``, a second snapshot derived from the merged one is published as ``result``.
+    """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        _write_version(batch.select(*clickstream.EVENT_COLUMNS), f"{out_dir}/events", epoch)
-        every = read_appended(batch.sparkSession, f"{out_dir}/events", CLEAN_SCHEMA)
-        _write_version(compute(every), f"{out_dir}/result", epoch)
+        spark = batch.sparkSession
+        events, touched = _events_of_touched_sessions(batch, out_dir, epoch)
+        fresh = compute(events)
+        previous = read_snapshot(spark, f"{out_dir}/sessions", before=epoch)
+        merged = fresh if previous is None else previous.join(touched, "session_id", "left_anti").unionByName(fresh)
+        _write_version(merged, f"{out_dir}/sessions", epoch)
+        if finish is not None:
+            _write_version(finish(read_snapshot(spark, f"{out_dir}/sessions")), f"{out_dir}/result", epoch)
 
     return write
 
 
+def _session_facts(events: DataFrame) -> DataFrame:
+    """Per session: duration and, when it views a recipe, the searches before the first view."""
+    durations = clickstream.session_durations(events).select("session_id", "duration_seconds")
+    searches = clickstream.searches_before_first_view(events).select("session_id", "searches_before")
+    return durations.join(searches, "session_id", "left")
+
+
+def _metrics_from_facts(facts: DataFrame) -> DataFrame:
+    from larder.functions.timing import mean_1dp
+
+    totals = facts.agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(F.col("duration_seconds").cast("decimal(38,0)")).alias("_ds"),
+        F.sum(F.col("searches_before").cast("decimal(38,0)")).alias("_ss"),
+        F.count("searches_before").alias("_sn"),
+    )
+    return totals.select(
+        "sessions",
+        mean_1dp("_ds", "sessions").alias("avg_session_duration"),
+        mean_1dp("_ss", "_sn").alias("avg_searches_to_recipe_view"),
+    )
+
+
 def start_session_metrics(events: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """The corrected session metrics over all events seen so far, after every batch."""
-    sink = _recomputing_writer(out_dir, clickstream.session_metrics_corrected)
+    """The corrected session metrics over all events seen so far, after every batch.
+
+    Each batch refreshes the per-session facts of the sessions it touched; the one-row
+    metrics are then an aggregate of those facts, not of every event.
+    """
+    sink = _per_session_writer(out_dir, _session_facts, _metrics_from_facts)
     return _start(deduplicated(events), checkpoint, "append", sink, trigger_once)
 
 
 def start_visits(
     events: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True, gap_seconds: int = clickstream.VISIT_GAP_SECONDS
 ) -> StreamingQuery:
-    """Visits split at idle gaps over all events so far; a late event can join or merge visits."""
-    sink = _recomputing_writer(out_dir, lambda e: clickstream.inactivity_sessions(e, gap_seconds))
+    """Visits split at idle gaps; a late event re-splits only its own session."""
+    sink = _per_session_writer(out_dir, lambda e: clickstream.inactivity_sessions(e, gap_seconds))
     return _start(deduplicated(events), checkpoint, "append", sink, trigger_once)
 
 
@@ -344,7 +414,7 @@ def run_stream_session_metrics(spark, base):
 
 def run_stream_visits(spark, base):
     out = _drain(spark, base, "visits", start_visits)
-    return read_snapshot(spark, f"{out}/result").select("session_id", "visit", "visit_start", "visit_end", "events")
+    return read_snapshot(spark, f"{out}/sessions").select("session_id", "visit", "visit_start", "visit_end", "events")
 
 
 def run_stream_late_events(spark, base):

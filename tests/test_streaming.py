@@ -68,7 +68,7 @@ def test_dedupe_survives_restart(spark, sf01):
         (
             "stream_visits",
             streaming.start_visits,
-            lambda s, o: streaming.read_snapshot(s, o + "/result").select("session_id", "visit", "visit_start", "visit_end", "events"),
+            lambda s, o: streaming.read_snapshot(s, o + "/sessions").select("session_id", "visit", "visit_start", "visit_end", "events"),
         ),
         (
             "stream_payload_validation",
