@@ -45,6 +45,35 @@ def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _coarse(v):
+    if isinstance(v, float) and not math.isnan(v):
+        return round(v, 3)
+    return _norm(v)
+
+
+def same_within_tolerance(got, want, rel: float = 1e-9) -> bool:
+    """Multiset equality where floats may differ in their last bits.
+
+    Rounding to a fixed number of decimals can split two nearly equal values that sit on
+    a rounding boundary; this pairs rows by their coarse form and compares floats with a
+    relative tolerance.
+    """
+    if len(got) != len(want):
+        return False
+
+    def order(rows):
+        return sorted(rows, key=lambda r: _key(tuple(_coarse(v) for v in r)))
+
+    for a, b in zip(order(got), order(want)):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=rel):
+                    return False
+            elif _norm(x) != _norm(y):
+                return False
+    return True
+
+
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
@@ -60,7 +89,7 @@ def assert_same_rows(df, base: str, sql: str, ordered: bool = False) -> list[tup
         assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in want]
     else:
         g, w = normalise(got), normalise(want)
-        if g != w:
+        if g != w and not same_within_tolerance(got, want):
             missing = [r for r in w if r not in g][:5]
             extra = [r for r in g if r not in w][:5]
             raise AssertionError(
