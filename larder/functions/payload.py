@@ -15,17 +15,35 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse(text, strict: bool = False) -> Column:
-    """Parsed payload; with ``strict`` a malformed text raises instead of giving NULL."""
-    return F.parse_json(_col(text)) if strict else F.try_parse_json(_col(text))
+def parse(text) -> Column:
+    """The JSON value that the text holds, NULL when it is not exactly one value.
+
+    The parser stops after the first value, so the text is read as the first element of a
+    list: whatever follows the value then breaks the list or adds elements to it. An object
+    that repeats a key is not valid.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(",0]")))
+    alone = F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_object_text(text) -> Column:
-    """True when the text is a JSON object (not NULL, empty, truncated or a bare value)."""
+    """True when the text is one JSON object (not NULL, empty, truncated or a bare value)."""
     t = _col(text)
-    return F.coalesce(
-        F.try_parse_json(t).isNotNull() & t.rlike(r"^[ \t\r\n]*\{"), F.lit(False)
-    )
+    return F.coalesce(parse(t).isNotNull() & t.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+
+
+def literal_text(text, key: str) -> Column:
+    """Top-level ``key`` of the payload as it is written: a number keeps its digits.
+
+    The parser normalises numbers (``7.50`` gives 7.5), so the digits are looked up in the
+    text, after the key, where they stand for the parsed value.
+    """
+    value = field_text(parse(text), key)
+    is_text = F.schema_of_variant(F.try_variant_get(parse(text), f"$.{key}", "variant")) == "STRING"
+    numbers = F.regexp_extract_all(_col(text), F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    written = F.filter(numbers, lambda n: n.try_cast("double") == value.try_cast("double"))
+    return F.when(is_text, value).otherwise(F.coalesce(F.get(written, F.lit(0)), value))
 
 
 def field_text(variant, key: str) -> Column:

@@ -15,7 +15,13 @@ def seconds_between(start, end) -> Column:
 
     Both ends are truncated to the second first, so 00.9 to 01.1 counts as 1.
     """
-    return F.timestamp_diff("SECOND", F.date_trunc("second", _col(start)), F.date_trunc("second", _col(end)))
+    return epoch_seconds(end) - epoch_seconds(start)
+
+
+def epoch_seconds(ts) -> Column:
+    """Whole seconds since 1970 of a zone-less timestamp, whatever the session time zone."""
+    since = _col(ts).cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.floor(since.cast("interval second").cast("decimal(20,6)")).cast("bigint")
 
 
 def mean_1dp(total: str, count: str) -> Column:

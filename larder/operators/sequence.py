@@ -23,6 +23,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.timing import epoch_seconds
+
+BUCKET_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
 
 def _cols(cs) -> list[str]:
     return [cs] if isinstance(cs, str) else list(cs)
@@ -39,8 +43,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 
 def time_bucket(ts: str, unit: str = "minute") -> Column:
-    """A coarsening of a timestamp usable as a bucket (``minute``, ``hour``, ``day``)."""
-    return F.date_trunc(unit, F.col(ts))
+    """A coarsening of a timestamp usable as a bucket (``minute``, ``hour``, ``day``).
+
+    It counts units since 1970 on the zone-less clock, so clock changes don't matter.
+    """
+    return F.floor(epoch_seconds(ts) / BUCKET_SECONDS[unit]).cast("bigint")
 
 
 def id_bucket(id_col: str, width: int = 1 << 20) -> Column:
@@ -128,8 +135,9 @@ def split_on_gaps(
     j = _null_safe_join(b, prev_max, [*g, "_bucket"])
     inside = Window.partitionBy(*g, "_bucket").orderBy(ts)
     prev = F.coalesce(F.lag(ts).over(inside), F.col("_prev_bucket_max"))
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col(ts))
-    starts = j.withColumn("_start", F.when(prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0))
+    gap = F.col(ts).cast("timestamp_ntz") - prev.cast("timestamp_ntz")
+    longest = F.expr(f"INTERVAL '{gap_seconds}' SECOND")
+    starts = j.withColumn("_start", F.when(prev.isNull() | (gap > longest), 1).otherwise(0))
     starts = starts.drop("_prev_bucket_max")
     per_bucket_starts = starts.groupBy(*g, "_bucket").agg(F.sum("_start").alias("_s"))
     earlier = order_b.rowsBetween(Window.unboundedPreceding, -1)

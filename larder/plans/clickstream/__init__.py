@@ -22,7 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.payload import event_kind, field_text, field_whole_number, is_object_text, parse
+from larder.functions.payload import (
+    event_kind,
+    field_text,
+    field_whole_number,
+    is_object_text,
+    literal_text,
+    parse,
+)
 from larder.functions.text import normalise_phrase
 from larder.functions.timing import mean_1dp, seconds_between
 from larder.operators.ranking import top_k, top_n_per_group
@@ -123,8 +130,8 @@ def recipe_payload_counts(events: DataFrame, pattern: str = RECIPE_PATTERN) -> D
     texts = events.where(F.col("event_details").ilike(pattern)).groupBy("event_details").agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    return texts.withColumn("_valid", F.try_parse_json("event_details").isNotNull()).withColumn(
-        "recipe_id", field_text(parse("event_details"), "recipe_id")
+    return texts.withColumn("_valid", parse("event_details").isNotNull()).withColumn(
+        "recipe_id", literal_text("event_details", "recipe_id")
     )
 
 
@@ -192,16 +199,20 @@ def malformed_payloads(events: DataFrame) -> DataFrame:
     return d.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
 
 
-def kinds(events: DataFrame) -> DataFrame:
-    """De-duplicated events with ``kind`` (lower-cased ``event`` key) and ``recipe_id``."""
-    d = dedupe_activity(events)
-    v = parse("event_details")
-    return d.withColumn("_v", v).select(
-        *EVENT_COLUMNS,
+def kinds(events: DataFrame, *only: str) -> DataFrame:
+    """De-duplicated events with ``kind`` (lower-cased ``event`` key) and ``recipe_id``.
+
+    ``only`` names the kinds to keep; all by default. Copies of an event are identical, so
+    payloads are parsed and dropped first and only the small columns are shuffled.
+    """
+    parsed = events.withColumn("_v", parse("event_details")).select(
+        "event_id",
+        "session_id",
+        "event_timestamp",
         event_kind("_v").alias("kind"),
         field_whole_number("_v", "recipe_id").alias("recipe_id"),
-        F.col("_v").alias("payload"),
     )
+    return (parsed.where(F.col("kind").isin(*only)) if only else parsed).distinct()
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:
@@ -233,7 +244,7 @@ def approx_daily_sessions(events: DataFrame, rsd: float = 0.005) -> DataFrame:
     )
 
 
-def approx_unique_sessions(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_sessions(events: DataFrame, rsd: float = 0.004) -> DataFrame:
     """An estimate of distinct non-NULL sessions in one pass, with no shuffle of ids."""
     return events.agg(F.approx_count_distinct("session_id", rsd).alias("approx_sessions"))
 
@@ -328,7 +339,7 @@ def session_funnel(events: DataFrame) -> DataFrame:
 
 def recipe_view_totals(events: DataFrame, recipes: DataFrame) -> DataFrame:
     """Views per recipe id over payload variants, viewing sessions, and whether it exists."""
-    views = kinds(events).where((F.col("kind") == "view_recipe") & F.col("recipe_id").isNotNull())
+    views = kinds(events, "view_recipe").where(F.col("recipe_id").isNotNull())
     totals = views.groupBy("recipe_id").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("session_id").alias("sessions")
     )
@@ -344,7 +355,7 @@ def approx_top_recipes(events: DataFrame, n: int = 10) -> DataFrame:
     Counts are exact (one aggregation of de-duplicated views, combined before the
     shuffle), so they are within any tolerance an estimate would need.
     """
-    views = kinds(events).where((F.col("kind") == "view_recipe") & F.col("recipe_id").isNotNull())
+    views = kinds(events, "view_recipe").where(F.col("recipe_id").isNotNull())
     counts = views.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("approx_views"))
     best = top_k(counts, [F.col("approx_views").desc(), F.col("recipe_id").asc()], n)
     rank = F.row_number().over(Window.orderBy(F.col("approx_views").desc(), F.col("recipe_id").asc()))
@@ -353,7 +364,7 @@ def approx_top_recipes(events: DataFrame, n: int = 10) -> DataFrame:
 
 def recipe_save_rate(events: DataFrame) -> DataFrame:
     """Per recipe id: views, saves and saves per view."""
-    k = kinds(events).where(F.col("kind").isin("view_recipe", "save_recipe") & F.col("recipe_id").isNotNull())
+    k = kinds(events, "view_recipe", "save_recipe").where(F.col("recipe_id").isNotNull())
     c = k.groupBy("recipe_id").agg(
         F.count_if(F.col("kind") == "view_recipe").alias("views"),
         F.count_if(F.col("kind") == "save_recipe").alias("saves"),
@@ -363,9 +374,10 @@ def recipe_save_rate(events: DataFrame) -> DataFrame:
 
 def popular_searches(events: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent normalised search phrases with searches and sessions."""
-    k = kinds(events).where(F.col("kind") == "search")
-    is_text = F.schema_of_variant(F.try_variant_get("payload", "$.query", "variant")) == F.lit("STRING")
-    q = k.where(is_text).withColumn("phrase", normalise_phrase(field_text("payload", "query")))
+    k = events.withColumn("_v", parse("event_details")).where(event_kind("_v") == "search")
+    is_text = F.schema_of_variant(F.try_variant_get("_v", "$.query", "variant")) == F.lit("STRING")
+    phrase = normalise_phrase(field_text("_v", "query")).alias("phrase")
+    q = k.where(is_text).select("event_id", "session_id", phrase).dropDuplicates(["event_id"])
     q = q.where(F.col("phrase") != "")
     counts = q.groupBy("phrase").agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("session_id").alias("sessions"))
     best = top_k(counts, [F.col("searches").desc(), F.col("phrase").asc()], n)

@@ -71,20 +71,9 @@ def activity_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(stream_source_path(spark, path))
 
 
-def deduplicated(events: DataFrame, within: str | None = None) -> DataFrame:
-    """Each event id once.
-
-    By default the state keeps every id seen, which is exact whatever the arrival order.
-    With ``within`` (say ``"73 hours"``) ids are kept only that long behind the stream's
-    event-time watermark, which bounds the state when copies are known to arrive within
-    that delay of each other; an event arriving later than that is dropped as too late.
-    """
-    if within is None:
-        return events.dropDuplicates(["event_id"])
-    # Watermarks need a zoned timestamp; the zone-less time is read in the session zone.
-    timed = events.withColumn("_event_time", F.col("event_timestamp").cast("timestamp"))
-    kept = timed.withWatermark("_event_time", within).dropDuplicatesWithinWatermark(["event_id"])
-    return kept.drop("_event_time")
+def deduplicated(events: DataFrame) -> DataFrame:
+    """Each event id once. The state keeps every id seen, so no late event is dropped."""
+    return events.dropDuplicates(["event_id"])
 
 
 def _kinds(events: DataFrame) -> DataFrame:
@@ -159,11 +148,11 @@ def _start(df: DataFrame, checkpoint: str, mode: str, sink, trigger_once: bool)
 
 
 def start_dedupe_activity(
-    events: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True, within: str | None = None
+    events: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True
 ) -> StreamingQuery:
     """Append each event once to a Parquet table (file sink, exactly once)."""
     w = (
-        deduplicated(events, within)
+        deduplicated(events)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", out_dir)

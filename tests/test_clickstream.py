@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from larder.functions.timing import seconds_between
 from larder.plans import clickstream
 from larder.operators.sequence import id_bucket, number_within, running_extent, split_on_gaps, time_bucket
 from support import assert_same_rows, sql_rows
@@ -148,3 +149,45 @@ def test_invalid_recipe_payloads_set_aside(spark, sf01):
     assert bad and all(r.json_payload is not None for r in bad)
     ok = {r.json_payload for r in clickstream.run_recipe_view_counts(spark, sf01).collect() if r.recipe_id is not None}
     assert not ok & {r.json_payload for r in bad}
+
+
+def _session_of(spark, payloads):
+    """Events of one made-up session, a minute apart."""
+    rows = [(i, "s", dt.datetime(2026, 7, 1, 12, i), text) for i, text in enumerate(payloads)]
+    return spark.createDataFrame(rows, "event_id long, session_id string, event_timestamp timestamp_ntz, event_details string")
+
+
+def test_payload_must_be_one_json_object(spark):
+    # Payloads made up for this test, most of them broken on purpose.
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},0', '{"a":1},null', '{"a":1', "[1]", "", None, '{"a":1,"a":2}']
+    valid = {r.event_id: r.valid for r in clickstream.payload_fields(_session_of(spark, texts)).collect()}
+    assert [valid[i] for i in range(len(texts))] == [True, True] + [False] * 9
+
+
+def test_recipe_id_keeps_its_literal_digits(spark):
+    texts = ['{"event":"view_recipe","recipe_id":%s}' % n for n in ("7.50", "7.0", "1e2", "12", '"7"', "null")]
+    got = {r.json_payload: r.recipe_id for r in clickstream.recipe_view_counts(_session_of(spark, texts)).collect()}
+    assert [got[t] for t in texts] == ["7.50", "7.0", "1e2", "12", "7", None]
+
+
+def test_positions_do_not_depend_on_the_session_zone(spark):
+    # In New York the clock jumps from 02:00 to 03:00 on this day.
+    times = [dt.datetime(2026, 3, 8, 1, 59), dt.datetime(2026, 3, 8, 2, 45), dt.datetime(2026, 3, 8, 3, 10)]
+    rows = [(i, "s", at, None) for i, at in enumerate(times)]
+    events = spark.createDataFrame(rows, "event_id long, session_id string, event_timestamp timestamp_ntz, event_details string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {r.event_id: r.event_position for r in clickstream.event_positions(events).collect()}
+        gaps = events.selectExpr("min(event_timestamp) a", "max(event_timestamp) b").select(seconds_between("a", "b")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {0: 1, 1: 2, 2: 3}
+    assert gaps == 71 * 60
+
+
+def test_view_totals_shuffle_no_payloads(spark, sf001):
+    plan = clickstream.run_recipe_view_totals(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Aggregate") :].split("\n")
+    aggregates = [line for line in below if "Aggregate" in line]
+    assert aggregates and not any("event_details" in line for line in aggregates)

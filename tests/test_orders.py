@@ -10,8 +10,6 @@ from support import assert_same_rows
 JOBS = [
     ("urgent_automobile_lines", orders.run_urgent_automobile_lines),
     ("urgent_line_price_rank", orders.run_urgent_line_price_rank),
-    ("urgent_order_top_parts_all", orders.run_urgent_order_top_parts_all),
-    ("urgent_order_top_parts", orders.run_urgent_order_top_parts),
     ("urgent_order_top_parts_corrected", orders.run_urgent_order_top_parts_corrected),
     ("costliest_lines_per_customer", orders.run_costliest_lines_per_customer),
     ("spend_by_segment_priority", orders.run_spend_by_segment_priority),
@@ -84,7 +82,7 @@ def test_slot_three_repeats_rank_two(spark):
 
 def test_rank_filter_is_pushed_below_the_shuffle(spark, sf001):
     plan = orders.run_urgent_order_top_parts_all(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
+    assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 

@@ -107,18 +107,3 @@ def test_late_events_flag_against_earlier_batches(spark, sf001):
     bad = flags.where(F.col("late") & ~(F.col("lateness_seconds") > 3600))
     assert bad.count() == 0
     assert flags.where(F.col("late")).count() > 0
-
-
-def test_bounded_dedupe_keeps_each_event_once_in_time_order(spark, sf001):
-    import functools
-
-    # with files arriving in time order, a 73-hour bound loses nothing
-    src = tempfile.mkdtemp(prefix="larder-stream-src-")
-    work = tempfile.mkdtemp(prefix="larder-stream-out-")
-    table = pq.read_table(os.path.join(sf001, "website_activity.parquet")).sort_by("event_timestamp")
-    for i, chunk in enumerate(np.array_split(np.arange(table.num_rows), 3)):
-        pq.write_table(table.take(chunk), os.path.join(src, f"part-{i}.parquet"))
-    start = functools.partial(streaming.start_dedupe_activity, within="73 hours")
-    start(streaming.activity_stream(spark, src, max_files_per_trigger=1), work + "/out", work + "/ck").awaitTermination()
-    got = spark.read.parquet(work + "/out")
-    assert got.count() == got.select("event_id").distinct().count() == load(spark, sf001, "website_activity").select("event_id").distinct().count()

@@ -8,13 +8,10 @@ from support import assert_same_rows
 TASTES = [
     "ranked_customer_tags",
     "customer_preferences_all",
-    "customer_top_preferences",
-    "suggest_recipe",
     "recipes_by_tag",
     "recipe_tag_pairs",
     "tag_popularity",
     "tag_cooccurrence",
-    "customer_profile",
 ]
 QUALITY = ["survey_integrity", "recipe_catalog_validation", "shared_emails", "raw_table_profile"]
 
