@@ -8,10 +8,11 @@ less the agreement expected by chance, estimates the similarity and sorts out ba
 full sets confirm the rest.
 
 Groups can be large, so pairs within a group are never listed. Documents with equal sets form
-one class. In each band key every class is compared with one anchor, the class that the most
-keys would choose. Linked classes merge, and only classes that share a key but are still apart
-are compared further, until nothing is left to compare. So a group of n classes costs about n
-comparisons, and no link between different texts is lost.
+one class. In each band key every class is compared with one anchor, the class with the
+smallest id, and linked classes merge. Only classes that share a key but are still apart are
+then compared with each other, so that no link between different texts is lost. A group of n
+close copies costs about n comparisons. Classes just under the wanted similarity to each other
+share keys without ever merging; their comparisons can grow with the square of their number.
 """
 
 from __future__ import annotations
