@@ -22,24 +22,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from larder.functions.timing import epoch_seconds
 
 BUCKET_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+# Stands for a NULL key beside its NULL mark, and sorts a NULL bucket first.
+LOWEST = -(1 << 31)
 
 
 def _cols(cs) -> list[str]:
     return [cs] if isinstance(cs, str) else list(cs)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL; the right-hand key columns are dropped."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+def _keyed(df: DataFrame, group: Sequence[str], bucket: Column) -> tuple[DataFrame, list[str]]:
+    """Add ``_bucket`` and keys that stand for ``group`` without NULLs; return the frame and the keys.
+
+    A NULL-safe join hashes other expressions than a window over the same columns, which
+    costs a second shuffle of all rows. Plain keys without NULLs share one.
+    """
+    keyed = df.withColumn("_bucket", bucket)
+    names = {"_bucket": "_bucket"} | {c: f"_key_{i}" for i, c in enumerate(group)}
+    types = {c: keyed.schema[c].dataType for c in names}
+    lowest = {c: F.lit("") if isinstance(t, StringType) else F.lit(LOWEST).cast(t) for c, t in types.items()}
+    marks = {f"_null_{i}": F.isnull(c) for i, c in enumerate(group)}
+    filled = {name: F.coalesce(F.col(c), lowest[c]) for c, name in names.items()}
+    return keyed.withColumns(marks | filled), [*marks, *(names[c] for c in group)]
 
 
 def time_bucket(ts: str, unit: str = "minute") -> Column:
@@ -63,13 +71,13 @@ def number_within(
     ``bucket`` must be a coarsening of the first ordering key.
     """
     g = _cols(group)
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    b, keys = _keyed(df, g, bucket)
+    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    j = _null_safe_join(b, offsets, [*g, "_bucket"])
-    inside = Window.partitionBy(*g, "_bucket").orderBy(*order)
-    return j.withColumn(out, (F.col("_before") + F.row_number().over(inside)).cast("int")).drop("_bucket", "_before")
+    j = b.join(offsets, [*keys, "_bucket"])
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    return j.withColumn(out, (F.col("_before") + F.row_number().over(inside)).cast("int")).drop(*keys, "_bucket", "_before")
 
 
 def running_extent(
@@ -86,18 +94,18 @@ def running_extent(
     Rows with equal ``order`` are peers and see each other (a RANGE frame).
     """
     g = _cols(group)
-    b = df.withColumn("_bucket", bucket)
-    per_bucket = b.groupBy(*g, "_bucket").agg(F.min(value).alias("_bmin"), F.max(value).alias("_bmax"))
-    earlier = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    b, keys = _keyed(df, g, bucket)
+    per_bucket = b.groupBy(*keys, "_bucket").agg(F.min(value).alias("_bmin"), F.max(value).alias("_bmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(
-        *g, "_bucket", F.min("_bmin").over(earlier).alias("_pmin"), F.max("_bmax").over(earlier).alias("_pmax")
+        *keys, "_bucket", F.min("_bmin").over(earlier).alias("_pmin"), F.max("_bmax").over(earlier).alias("_pmax")
     )
-    j = _null_safe_join(b, prefix, [*g, "_bucket"])
-    inside = Window.partitionBy(*g, "_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    j = b.join(prefix, [*keys, "_bucket"])
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         j.withColumn(lowest, F.least(F.col("_pmin"), F.min(value).over(inside)))
         .withColumn(highest, F.greatest(F.col("_pmax"), F.max(value).over(inside)))
-        .drop("_bucket", "_pmin", "_pmax")
+        .drop(*keys, "_bucket", "_pmin", "_pmax")
     )
 
 
@@ -109,14 +117,14 @@ def next_in_order(
     ``order`` lists column names, all ascending, that order rows strictly.
     """
     g = _cols(group)
-    b = df.withColumn("_bucket", bucket)
+    b, keys = _keyed(df, g, bucket)
     key = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
-    firsts = b.groupBy(*g, "_bucket").agg(F.min(key).alias("_first"))
-    following = Window.partitionBy(*g).orderBy("_bucket")
-    carry = firsts.select(*g, "_bucket", F.lead("_first").over(following)["_v"].alias("_carry"))
-    j = _null_safe_join(b, carry, [*g, "_bucket"])
-    inside = Window.partitionBy(*g, "_bucket").orderBy(*order)
-    return j.withColumn(out, F.coalesce(F.lead(value).over(inside), F.col("_carry"))).drop("_bucket", "_carry")
+    firsts = b.groupBy(*keys, "_bucket").agg(F.min(key).alias("_first"))
+    following = Window.partitionBy(*keys).orderBy("_bucket")
+    carry = firsts.select(*keys, "_bucket", F.lead("_first").over(following)["_v"].alias("_carry"))
+    j = b.join(carry, [*keys, "_bucket"])
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    return j.withColumn(out, F.coalesce(F.lead(value).over(inside), F.col("_carry"))).drop(*keys, "_bucket", "_carry")
 
 
 def split_on_gaps(
@@ -128,22 +136,22 @@ def split_on_gaps(
     order) exceeds the gap; equal timestamps never split.
     """
     g = _cols(group)
-    b = df.withColumn("_bucket", bucket)
-    order_b = Window.partitionBy(*g).orderBy("_bucket")
-    per_bucket = b.groupBy(*g, "_bucket").agg(F.max(ts).alias("_bmax"))
-    prev_max = per_bucket.select(*g, "_bucket", F.lag("_bmax").over(order_b).alias("_prev_bucket_max"))
-    j = _null_safe_join(b, prev_max, [*g, "_bucket"])
-    inside = Window.partitionBy(*g, "_bucket").orderBy(ts)
+    b, keys = _keyed(df, g, bucket)
+    order_b = Window.partitionBy(*keys).orderBy("_bucket")
+    per_bucket = b.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_bmax"))
+    prev_max = per_bucket.select(*keys, "_bucket", F.lag("_bmax").over(order_b).alias("_prev_bucket_max"))
+    j = b.join(prev_max, [*keys, "_bucket"])
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(ts)
     prev = F.coalesce(F.lag(ts).over(inside), F.col("_prev_bucket_max"))
     gap = F.col(ts).cast("timestamp_ntz") - prev.cast("timestamp_ntz")
     longest = F.expr(f"INTERVAL '{gap_seconds}' SECOND")
     starts = j.withColumn("_start", F.when(prev.isNull() | (gap > longest), 1).otherwise(0))
     starts = starts.drop("_prev_bucket_max")
-    per_bucket_starts = starts.groupBy(*g, "_bucket").agg(F.sum("_start").alias("_s"))
+    per_bucket_starts = starts.groupBy(*keys, "_bucket").agg(F.sum("_start").alias("_s"))
     earlier = order_b.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket_starts.select(*g, "_bucket", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_runs_before"))
-    k = _null_safe_join(starts, offsets, [*g, "_bucket"])
+    offsets = per_bucket_starts.select(*keys, "_bucket", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_runs_before"))
+    k = starts.join(offsets, [*keys, "_bucket"])
     running = inside.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return k.withColumn(out, (F.col("_runs_before") + F.sum("_start").over(running)).cast("int")).drop(
-        "_bucket", "_start", "_runs_before"
+        *keys, "_bucket", "_start", "_runs_before"
     )

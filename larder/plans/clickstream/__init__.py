@@ -13,8 +13,8 @@ Two kinds of jobs read it:
 One automated session holds a large share of all events, so nothing here partitions a
 window by session alone: per-session orderings go through ``larder.operators.sequence``
 (bucketed along time or id), and per-session summaries are plain aggregations, which
-combine partial results before the shuffle. Joining a per-session summary back to its
-events is a join that adaptive execution splits when one session dominates.
+combine partial results before the shuffle. Events are joined to summaries of a session's
+minute, never to one row for the whole session.
 """
 
 from __future__ import annotations
@@ -278,30 +278,30 @@ def top_sessions_by_events(events: DataFrame, n: int = 20) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "session_id", "events")
 
 
-def _first_view(k: DataFrame) -> DataFrame:
-    """Per session, the (timestamp, id) of its first recipe view."""
-    return (
-        k.where((F.col("kind") == "view_recipe") & F.col("session_id").isNotNull())
-        .groupBy("session_id")
-        .agg(F.min(F.struct("event_timestamp", "event_id")).alias("_first_view"))
-    )
-
-
 def searches_before_first_view(events: DataFrame) -> DataFrame:
     """Per session with a recipe view: position of the first view and searches before it.
 
-    Computed as counts of earlier events, so no window holds a whole session.
+    Events are counted per session and minute. Whole minutes before the first view add up;
+    single events are compared only within the minute of the view, so a session that holds
+    much of the log spreads over its minutes.
     """
-    k = kinds(events).where(F.col("session_id").isNotNull()).select("session_id", "event_timestamp", "event_id", "kind")
-    fv = _first_view(k)
-    before = F.struct("event_timestamp", "event_id") < F.col("_first_view")
-    return (
-        k.join(fv, "session_id")
-        .groupBy("session_id")
-        .agg(
-            (F.count_if(before) + 1).cast("int").alias("first_view_position"),
-            F.count_if(before & (F.col("kind") == "search")).alias("searches_before"),
-        )
+    minute = F.coalesce(time_bucket("event_timestamp"), F.lit(-(1 << 62)))
+    k = kinds(events).where(F.col("session_id").isNotNull()).select(
+        "session_id", minute.alias("minute"), F.struct("event_timestamp", "event_id").alias("at"), "kind"
+    )
+    counts = (F.count(F.lit(1)).alias("earlier"), F.count_if(F.col("kind") == "search").alias("searches"))
+    per_minute = k.groupBy("session_id", "minute").agg(
+        *counts, F.min(F.when(F.col("kind") == "view_recipe", F.col("at"))).alias("view")
+    )
+    first = per_minute.where(F.col("view").isNotNull()).groupBy("session_id").agg(
+        F.min(F.struct("view", "minute")).alias("first")
+    ).select("session_id", "first.view", F.col("first.minute").alias("view_minute"))
+    whole = per_minute.drop("view").join(first, "session_id").where(F.col("minute") < F.col("view_minute"))
+    within = k.join(first.withColumnRenamed("view_minute", "minute"), ["session_id", "minute"]).where(F.col("at") < F.col("view"))
+    none = first.select("session_id", F.lit(0).cast("bigint").alias("earlier"), F.lit(0).cast("bigint").alias("searches"))
+    parts = whole.select("session_id", "earlier", "searches").unionByName(within.groupBy("session_id").agg(*counts))
+    return parts.unionByName(none).groupBy("session_id").agg(
+        (F.sum("earlier") + 1).cast("int").alias("first_view_position"), F.sum("searches").alias("searches_before")
     )
 
 

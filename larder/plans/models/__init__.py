@@ -10,8 +10,8 @@
 - ``approx_similar_recipes``: pairs of recipes with very similar tag sets, found by
   MinHash banding (built from ``transform``/``xxhash64``), then scored exactly.
 
-The estimators are Spark ML's; ids are mapped to compact integers with a distributed
-index before ALS, since its ids must fit an ``int``.
+The estimators are Spark ML's; ids are mapped to compact integers before ALS, since its
+ids must fit an ``int``.
 """
 
 from __future__ import annotations
@@ -27,16 +27,26 @@ from pyspark.sql import functions as F
 from larder.functions.geo import haversine_m, meters_to_miles, unit_xyz
 from larder.functions.text import lower_key
 from larder.operators.ranking import top_n_per_group
+from larder.operators.sequence import number_within
 from larder.plans.clickstream import kinds
 from larder.plans.places import geocode_addresses
+from larder.session import ensure_checkpoint_root
 from larder.sources import load
 
 
+ID_BUCKETS = 4096
+
+
 def compact_ids(ids: DataFrame, column: str, index: str) -> DataFrame:
-    """Distinct values of ``column`` numbered 0, 1, ... as ``int`` (distributed, no collect)."""
-    distinct = ids.select(column).distinct()
-    numbered = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return numbered.toDF(f"{column} {distinct.schema[column].dataType.simpleString()}, {index} int")
+    """Distinct values of ``column`` numbered 0, 1, ... as ``int``, stored once for every later use.
+
+    The number follows from the values alone (hash bucket, then value), so it doesn't depend
+    on partitions. More than 2^31 values don't fit and raise an error.
+    """
+    ensure_checkpoint_root(ids.sparkSession)
+    bucket = F.pmod(F.xxhash64(column), F.lit(ID_BUCKETS))
+    numbered = number_within(ids.select(column).distinct(), [], [F.col(column)], bucket, index)
+    return numbered.withColumn(index, F.col(index) - 1).checkpoint()
 
 
 # ---------------------------------------------------------------------------
@@ -111,9 +121,9 @@ def tag_affinity_model(survey: DataFrame, tags: DataFrame, top: int = 5, rank: i
     )
     model = _fit_implicit(ratings, rank, seed)
     named = survey.select("customer_id", "tag_id").distinct()
-    # Score every catalogue tag: the catalogue is small and fixed, so its size is a safe bound.
-    catalogue_size = items.count()
-    scored = model.recommendForAllUsers(catalogue_size).select("u", F.explode("recommendations").alias("rec"))
+    # A customer's best tags include at most the ones they named, so this many leave ``top`` others.
+    most_named = named.join(items, "tag_id").groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
+    scored = model.recommendForAllUsers(top + most_named).select("u", F.explode("recommendations").alias("rec"))
     scored = scored.select("u", F.col("rec.i").alias("i"), F.col("rec.rating").alias("score"))
     scored = scored.join(users, "u").join(items, "i").join(named, ["customer_id", "tag_id"], "left_anti")
     best = top_n_per_group(scored, "customer_id", [F.col("score").desc(), F.col("tag_id").asc()], top, "rank")

@@ -294,6 +294,8 @@ def _point_candidates(address_points: DataFrame, supplier_points: DataFrame, k:
     t = supplier_points.where(_full()).select(
         "supplier_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")
     ).distinct()
+    # Suppliers at one point are equally far, so only the k lowest ids there can be chosen.
+    t = top_n_per_group(t, ["t_lat", "t_lon"], [F.col("supplier_id").asc()], k, "_r").drop("_r")
     return knn_candidates(q, t, "supplier_id", k=k)
 
 
@@ -312,7 +314,7 @@ def _best_per_point(address_points: DataFrame, supplier_points: DataFrame, k: in
 
 
 def _nearest_for(placed: DataFrame, key: str, supplier_points: DataFrame) -> DataFrame:
-    """Nearest (address, supplier) per ``key`` among ``placed`` address-point rows.
+    """Nearest (address, supplier) per ``key`` among ``placed`` address-point rows, with the address columns.
 
     Ranking is by rounded miles (NULL last), then supplier id, then address id. A row
     whose point is not full has a NULL distance to every supplier, so it pairs with the
@@ -325,7 +327,7 @@ def _nearest_for(placed: DataFrame, key: str, supplier_points: DataFrame) -> Dat
         .crossJoin(F.broadcast(lowest))
         .withColumn("supplier_id", F.coalesce("supplier_id", "_lowest"))
     )
-    keep = list(dict.fromkeys([key, "address_id"]))
+    keep = [c for c in placed.columns if c not in ("lat", "lon")]
     order = [F.col("miles").asc_nulls_last(), F.col("supplier_id").asc(), F.col("address_id").asc()]
     return top_n_per_group(scored, key, order, 1, "_r").select(
         *keep, "supplier_id", F.col("miles").alias("distance_in_miles")
@@ -334,13 +336,10 @@ def _nearest_for(placed: DataFrame, key: str, supplier_points: DataFrame) -> Dat
 
 def nearest_supplier(customers: DataFrame, addresses: DataFrame, suppliers: DataFrame, cities: DataFrame) -> DataFrame:
     """For every customer with a placed address, the nearest placed supplier over their addresses."""
-    placed = geocode_addresses(addresses, cities).join(customers.select("customer_id"), "customer_id", "left_semi")
-    sp = _supplier_points(suppliers, cities)
-    chosen = _nearest_for(placed, "customer_id", sp)
-    addr = addresses.select("address_id", "customer_city", "customer_state")
+    chosen = _nearest_for(geocode_addresses(addresses, cities), "customer_id", _supplier_points(suppliers, cities))
     sup = suppliers.select("supplier_id", "supplier_name", "supplier_city", "supplier_state")
     people = customers.select("customer_id", "first_name", "last_name")
-    out = chosen.join(people, "customer_id").join(addr, "address_id").join(sup, "supplier_id")
+    out = chosen.join(people, "customer_id").join(sup, "supplier_id")
     return out.select(
         "customer_id",
         "first_name",
@@ -360,9 +359,7 @@ def nearest_supplier_per_address(addresses: DataFrame, suppliers: DataFrame, cit
     placed = geocode_addresses(addresses, cities)
     sp = _supplier_points(suppliers, cities)
     chosen = _nearest_for(placed, "address_id", sp)
-    return chosen.join(addresses.select("address_id", "customer_id"), "address_id").select(
-        "address_id", "customer_id", "supplier_id", "distance_in_miles"
-    )
+    return chosen.select("address_id", "customer_id", "supplier_id", "distance_in_miles")
 
 
 def k_nearest_suppliers(addresses: DataFrame, suppliers: DataFrame, cities: DataFrame, k: int = 3) -> DataFrame:
@@ -413,35 +410,46 @@ def supplier_customer_load(nearest: DataFrame) -> DataFrame:
     )
 
 
+def _point_sets(placed: DataFrame, owner: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Owners of points grouped by the set of points they have.
+
+    Returns the set of each owner (``owner``, ``set_id``), the owners per set (``set_id``,
+    ``n``) and the points per set (``set_id``, ``q_lat``, ``q_lon``). Two 64-bit hashes and
+    the number of points stand for a set, so no row ever holds all points of an owner.
+    """
+    own = placed.select(owner, F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon")).distinct()
+    owners = own.groupBy(owner).agg(
+        F.struct(
+            F.bit_xor(F.xxhash64("q_lat", "q_lon")).alias("a"),
+            F.bit_xor(F.xxhash64("q_lon", "q_lat")).alias("b"),
+            F.count(F.lit(1)).alias("points"),
+        ).alias("set_id")
+    )
+    sets = owners.groupBy("set_id").agg(F.min(owner).alias(owner), F.count(F.lit(1)).alias("n"))
+    points = own.join(sets, owner).select("set_id", "q_lat", "q_lon")
+    return owners, sets.select("set_id", "n"), points
+
+
 def suppliers_within_radius(addresses: DataFrame, suppliers: DataFrame, cities: DataFrame, radius_miles: float = 50.0) -> DataFrame:
     """Per placed supplier, distinct addresses and customers with a point within ``radius_miles``.
 
-    Addresses (and customers) are grouped by the set of full points they have, so the
-    radius join runs over distinct points and the counting over (supplier, point set)
-    pairs: a place with a million customers is one row on the probe side.
+    Addresses, customers and suppliers are each grouped by the set of full points they
+    have. The radius join runs over distinct points and the counting over pairs of sets,
+    so a place with a million customers or suppliers counts once.
     """
     placed = geocode_addresses(addresses, cities).where(_full())
     sp = _supplier_points(suppliers, cities)
-    supplier_ids = sp.select("supplier_id").distinct()
-
-    def _counted(owner: str) -> tuple[DataFrame, DataFrame]:
-        sets = placed.groupBy(owner).agg(F.array_sort(F.collect_set(F.struct("lat", "lon"))).alias("points"))
-        weights = sets.groupBy("points").agg(F.count(F.lit(1)).alias("n"))
-        members = weights.select("points", F.explode("points").alias("p")).select(
-            "points", F.col("p.lat").alias("q_lat"), F.col("p.lon").alias("q_lon")
-        )
-        return weights, members
+    site_of, _, site_points = _point_sets(sp.where(_full()), "supplier_id")
+    result = sp.select("supplier_id").distinct().join(site_of.withColumnRenamed("set_id", "site"), "supplier_id", "left")
 
     q = placed.select(F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon")).distinct()
-    t = sp.where(_full()).select("supplier_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")).distinct()
-    reach = within_radius(q, t, radius_miles).select("supplier_id", "q_lat", "q_lon").distinct()
-
-    result = supplier_ids
+    t = site_points.select(F.col("set_id").alias("site"), F.col("q_lat").alias("t_lat"), F.col("q_lon").alias("t_lon"))
+    reach = within_radius(q, t, radius_miles).select("site", "q_lat", "q_lon").distinct()
     for owner, column in (("address_id", "addresses"), ("customer_id", "customers")):
-        weights, members = _counted(owner)
-        covered = reach.join(members, ["q_lat", "q_lon"]).select("supplier_id", "points").distinct()
-        counts = covered.join(weights, "points").groupBy("supplier_id").agg(F.sum("n").alias(column))
-        result = result.join(counts, "supplier_id", "left")
+        _, sets, points = _point_sets(placed, owner)
+        covered = reach.join(points, ["q_lat", "q_lon"]).select("site", "set_id").distinct()
+        counts = covered.join(sets, "set_id").groupBy("site").agg(F.sum("n").alias(column))
+        result = result.join(counts, "site", "left")
     return result.select(
         "supplier_id",
         F.coalesce("addresses", F.lit(0)).cast("bigint").alias("addresses"),
@@ -470,97 +478,63 @@ def supplier_gaps(nearest: DataFrame, far_miles: float = 100.0) -> DataFrame:
 # Greedy site selection
 
 
-def _point_set_weights(customers: DataFrame, addresses: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Customers grouped by their set of full points: (points, n) and its member points."""
-    placed = geocode_addresses(addresses, cities).where(_full()).join(customers.select("customer_id"), "customer_id", "left_semi")
-    sets = placed.groupBy("customer_id").agg(F.array_sort(F.collect_set(F.struct("lat", "lon"))).alias("points"))
-    weights = sets.groupBy("points").agg(F.count(F.lit(1)).alias("n"))
-    members = weights.select("points", F.explode("points").alias("p")).select(
-        "points", F.col("p.lat").alias("q_lat"), F.col("p.lon").alias("q_lon")
-    )
-    return weights, members
-
-
 def supplier_site_selection(
     customers: DataFrame, addresses: DataFrame, suppliers: DataFrame, cities: DataFrame, k: int = 5
 ) -> DataFrame:
     """Add ``k`` sites one at a time, each the gazetteer place that most cuts total distance.
 
     A customer's cost is the unrounded miles from its nearest point to its nearest site.
-    Customers with the same set of points are one weighted row. At each step a candidate
-    place can only help customers whose current cost exceeds their distance to it, so it
-    is paired only with points within that cost (a per-point radius search); candidates
-    with no such pair help nobody. Costs are checkpointed after every step.
+    Customers with the same set of points are one weighted row, and places at one point are
+    one candidate under its lowest name. A candidate only helps customers whose cost exceeds
+    their distance to it. Costs never rise, so these pairs are searched and stored once, and
+    every step picks the largest gain among them. Gains are summed as decimals, which makes
+    ties exact.
 
     With no supplier placed, every cost starts infinite and the first step compares every
     point set with every candidate; the gazetteer bounds both sides.
     """
     spark = customers.sparkSession
     ensure_checkpoint_root(spark)
-    weights, members = _point_set_weights(customers, addresses, cities)
-    candidates = distinct_cities(cities).where(_full()).select(
-        "city_name", "state_abbr", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")
-    ).distinct()
-    # The point sets and candidates are read once per step; keep them for the loop.
-    kept = [weights.persist(), members.persist(), candidates.persist()]
+    placed = geocode_addresses(addresses, cities).where(_full()).join(customers.select("customer_id"), "customer_id", "left_semi")
+    _, sets, members = _point_sets(placed, "customer_id")
+    members = members.checkpoint()
+    candidates = distinct_cities(cities).where(_full()).groupBy(F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")).agg(
+        F.min(F.struct("city_name", "state_abbr")).alias("place")
+    ).checkpoint()
     sites = geocode_suppliers(suppliers, cities).where(_full()).select(
         F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")
     ).distinct().withColumn("site", F.struct("t_lat", "t_lon"))
+    near = knn_candidates(members.select("q_lat", "q_lon").distinct(), sites, "site", k=1)
+    near = near.groupBy("q_lat", "q_lon").agg(F.min(meters_to_miles("distance_m")).alias("miles"))
+    # A NULL cost means no site yet (infinite); that holds for all customers or for none.
+    costs = members.join(near, ["q_lat", "q_lon"], "left").groupBy("set_id").agg(F.min("miles").alias("cost"))
+    costs = costs.join(sets, "set_id").checkpoint()
+
+    def helpful_pairs() -> DataFrame:
+        radius = members.join(costs, "set_id").groupBy("q_lat", "q_lon").agg(F.max("cost").alias("radius_miles"))
+        found = within_radii(radius, candidates.select("t_lat", "t_lon"), "radius_miles")
+        return members.join(found, ["q_lat", "q_lon"]).groupBy("set_id", "t_lat", "t_lon").agg(
+            F.min(meters_to_miles("distance_m")).alias("miles")
+        )
 
-    points = members.select("q_lat", "q_lon").distinct()
-    near = knn_candidates(points, sites, "site", k=1).groupBy("q_lat", "q_lon").agg(F.min("distance_m").alias("_d"))
-    point_cost = members.join(near, ["q_lat", "q_lon"], "left")
-    # NULL cost means no site yet (infinite).
-    costs = point_cost.groupBy("points").agg(F.min(meters_to_miles("_d")).alias("cost")).join(weights, "points")
-    costs = costs.checkpoint()
-
-    chosen = []
+    exact = "decimal(38,12)"
+    by_name = [F.col(c).asc() for c in ("place", "t_lat", "t_lon")]
+    chosen, stored = [], None
     for step in range(1, k + 1):
-        reach = members.join(costs.select("points", "cost"), "points")
-        radius = reach.groupBy("q_lat", "q_lon").agg(
-            F.when(F.count_if(F.col("cost").isNull()) > 0, F.lit(None)).otherwise(F.max("cost")).alias("radius_miles")
-        )
-        pairs = within_radii(radius, candidates, "radius_miles").select(
-            "q_lat", "q_lon", "city_name", "state_abbr", "t_lat", "t_lon", "distance_m"
-        )
-        per_set = (
-            members.join(pairs, ["q_lat", "q_lon"])
-            .groupBy("points", "city_name", "state_abbr", "t_lat", "t_lon")
-            .agg(F.min(meters_to_miles("distance_m")).alias("d"))
-            .join(costs, "points")
-        )
-        unbounded = costs.where(F.col("cost").isNull()).limit(1).count() > 0
-        if unbounded:
-            scored = per_set.groupBy("city_name", "state_abbr", "t_lat", "t_lon").agg(
-                F.sum(F.col("n") * F.least(F.coalesce("cost", F.col("d")), F.col("d"))).alias("total")
-            )
-            order = [F.col("total").asc()]
-        else:
-            scored = per_set.groupBy("city_name", "state_abbr", "t_lat", "t_lon").agg(
-                F.sum(F.col("n") * F.greatest(F.col("cost") - F.col("d"), F.lit(0.0))).alias("gain")
-            )
-            scored = candidates.join(scored, ["city_name", "state_abbr", "t_lat", "t_lon"], "left").withColumn(
-                "gain", F.coalesce("gain", F.lit(0.0))
-            )
-            order = [F.col("gain").desc()]
-        order += [F.col(c).asc() for c in ("city_name", "state_abbr", "t_lat", "t_lon")]
-        best = scored.orderBy(*order).limit(1).collect()
+        if stored is None and not costs.where(F.col("cost").isNotNull()).isEmpty():
+            stored = helpful_pairs().checkpoint()
+        pairs = helpful_pairs() if stored is None else stored
+        helped = pairs.join(costs, "set_id").where(F.col("cost").isNull() | (F.col("miles") < F.col("cost")))
+        gain = F.sum((F.col("n") * (F.coalesce("cost", F.lit(0.0)) - F.col("miles"))).cast(exact))
+        scored = helped.groupBy("t_lat", "t_lon").agg(gain.alias("gain")).join(candidates, ["t_lat", "t_lon"])
+        best = scored.orderBy(F.col("gain").desc(), *by_name).limit(1).collect() or candidates.orderBy(*by_name).limit(1).collect()
         if not best:
             break
         w = best[0]
-        d = meters_to_miles(
-            F.aggregate(
-                "points",
-                F.lit(None).cast("double"),
-                lambda acc, p: F.least(acc, haversine_m(p["lat"], p["lon"], F.lit(w.t_lat), F.lit(w.t_lon))),
-            )
-        )
-        costs = costs.withColumn("cost", F.least(F.coalesce("cost", d), d)).checkpoint()
-        # Summed as decimals, so the total does not depend on the order partial sums arrive in.
-        total = costs.agg(F.sum((F.col("n") * F.col("cost")).cast("decimal(38,12)"))).collect()[0][0]
-        chosen.append((step, w.city_name, w.state_abbr, w.t_lat, w.t_lon, float(total) if total is not None else None))
-    for df in kept:
-        df.unpersist()
+        at_site = pairs.where((F.col("t_lat") == w.t_lat) & (F.col("t_lon") == w.t_lon)).select("set_id", "miles")
+        costs = costs.join(at_site, "set_id", "left").select("set_id", "n", F.least("cost", "miles").alias("cost")).checkpoint()
+        total = costs.agg(F.sum((F.col("n") * F.col("cost")).cast(exact))).first()[0]
+        chosen.append((step, *w.place, w.t_lat, w.t_lon, float(total) if total is not None else None))
     return spark.createDataFrame(
         chosen, "step int, city_name string, state_abbr string, lat double, lon double, total_miles double"
     )

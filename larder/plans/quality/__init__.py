@@ -48,16 +48,15 @@ def raw_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def survey_integrity(survey: DataFrame, customers: DataFrame, tags: DataFrame) -> DataFrame:
     """Survey answers naming a missing customer, a missing tag, or both (repeats kept)."""
-    known_c = customers.select("customer_id").distinct().withColumn("_c", F.lit(True))
-    known_t = tags.select("tag_id").distinct().withColumn("_t", F.lit(True))
-    j = survey.join(known_c, "customer_id", "left").join(known_t, "tag_id", "left")
-    no_c, no_t = F.col("_c").isNull(), F.col("_t").isNull()
-    reason = (
-        F.when(no_c & no_t, "unknown_customer_and_tag").when(no_c, "unknown_customer").when(no_t, "unknown_tag")
-    )
-    return j.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "customer_id", "tag_id", "is_active", "reason"
+    known_tags = tags.select("tag_id").distinct().withColumn("_known", F.lit(True))
+    marked = survey.join(known_tags, "tag_id", "left").withColumn("_no_tag", F.col("_known").isNull())
+    ids = customers.select("customer_id")
+    # Semi and anti joins need no distinct customer ids, which lets Spark split a busy customer.
+    strangers = marked.join(ids, "customer_id", "left_anti").withColumn(
+        "reason", F.when(F.col("_no_tag"), "unknown_customer_and_tag").otherwise("unknown_customer")
     )
+    others = marked.where("_no_tag").join(ids, "customer_id", "left_semi").withColumn("reason", F.lit("unknown_tag"))
+    return strangers.unionByName(others).select("customer_id", "tag_id", "is_active", "reason")
 
 
 def recipe_catalog_validation(recipes: DataFrame, max_minutes: int = MAX_MINUTES) -> DataFrame:

@@ -78,3 +78,11 @@ def test_delivery_zones_cover_each_located_customer_once(spark, sf01):
         ).alias("overall"),
     ).collect()[0]
     assert spread.zoned < 0.5 * spread.overall
+
+
+def test_compact_ids_follow_from_the_values_alone(spark):
+    ids = spark.range(500).selectExpr("concat('s', id % 300) AS name")
+    one, many = (
+        {r.name: r.i for r in models.compact_ids(ids.repartition(n), "name", "i").collect()} for n in (1, 7)
+    )
+    assert one == many and sorted(one.values()) == list(range(300))

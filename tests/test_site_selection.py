@@ -49,3 +49,15 @@ def test_site_selection_matches_brute_force(spark, sf001):
     assert [g[:5] for g in got] == [w[:5] for w in want]
     for g, w in zip(got, want):
         assert g[5] == pytest.approx(w[5], rel=1e-9)
+
+
+def test_places_at_one_point_tie_to_the_lowest_name(spark, sf001):
+    people, addresses, suppliers, cities = (
+        load(spark, sf001, n) for n in ("customer_data", "customer_address", "supplier_info", "us_cities")
+    )
+    # made-up second names for every place, so that each point has at least two
+    twins = cities.withColumn("city_name", F.concat(F.lit(" AAA "), "city_name"))
+    chosen = places.supplier_site_selection(people, addresses, suppliers, cities.unionByName(twins), k=2).collect()
+    plain = places.supplier_site_selection(people, addresses, suppliers, cities, k=2).collect()
+    assert [(r.lat, r.lon, r.total_miles) for r in chosen] == [(r.lat, r.lon, r.total_miles) for r in plain]
+    assert all(r.city_name.startswith(" AAA ") for r in chosen)
