@@ -20,10 +20,10 @@ replay has the same content, so no output row is lost or repeated.
 - ``start_active_sessions_sliding`` distinct sessions per 10-minute window sliding by 5
 - ``start_payload_validation``    quarantine and parsed clean events, appended
 - ``start_session_metrics``       corrected session metrics over all events so far, from
-  per-session facts refreshed only for the sessions each batch touches
-- ``start_visits``                visits split at idle gaps; a batch re-splits only the
-  sessions it touches, reading back just their hash buckets of stored events
-- ``start_late_events``           events behind the stream's event-time high-water mark
+  a few facts kept per session
+- ``start_visits``                visits split at idle gaps; a batch is merged into the
+  stored visits, and past events are not read again
+- ``start_late_events``           deliveries behind the stream's event-time high-water mark
 """
 
 from __future__ import annotations
@@ -31,12 +31,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.payload import event_kind, field_whole_number, parse
-from larder.functions.timing import seconds_between
+from larder.functions.timing import mean_1dp, seconds_between
+from larder.operators.sequence import running_extent
 from larder.plans import clickstream
 from larder.sources import default_table_root, schema_of, table_path
 
@@ -228,77 +229,34 @@ def start_payload_validation(events: DataFrame, out_dir: str, checkpoint: str, t
 
 
 CLEAN_SCHEMA = "event_id bigint, session_id string, event_timestamp timestamp_ntz, event_details string"
-# Session buckets of the stored events, so a batch reads back only the buckets it touched.
-SESSION_BUCKETS = 64
 
 
-def _session_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("session_id"), F.lit(SESSION_BUCKETS)).cast("int")
+def _with_previous(fresh: DataFrame, table_dir: str, epoch: int) -> DataFrame:
+    """``fresh`` rows after those of the last snapshot before ``epoch``."""
+    previous = read_snapshot(fresh.sparkSession, table_dir, before=epoch)
+    return fresh if previous is None else previous.unionByName(fresh)
 
 
-def _events_of_touched_sessions(batch: DataFrame, out_dir: str, epoch: int) -> tuple[DataFrame, DataFrame]:
-    """Store the batch's events; return every stored event of the sessions it touched, and those sessions."""
-    spark = batch.sparkSession
-    clean = batch.select(*clickstream.EVENT_COLUMNS).where(F.col("session_id").isNotNull())
-    table = f"{out_dir}/events"
-    if epoch not in _complete_versions(spark, table):
-        clean.withColumn("_bucket", _session_bucket()).write.partitionBy("_bucket").mode("errorifexists").parquet(
-            f"{table}/{_version(epoch)}"
-        )
-    touched = clean.select("session_id").distinct()
-    buckets = [r[0] for r in touched.select(_session_bucket()).distinct().collect()]
-    versions = _complete_versions(spark, table)
-    paths = []
-    for e in sorted(versions):
-        for b in buckets:
-            p, fs = _hadoop_path(spark, f"{versions[e]}/_bucket={b}")
-            if fs.exists(p):
-                paths.append(p.toString())
-    if not paths:
-        return spark.createDataFrame([], CLEAN_SCHEMA), touched
-    stored = spark.read.schema(CLEAN_SCHEMA).parquet(*paths)
-    mine = stored.join(touched, "session_id", "left_semi")
-    return mine.select(*clickstream.EVENT_COLUMNS), touched
-
-
-def _per_session_writer(out_dir: str, compute: Callable[[DataFrame], DataFrame], finish=None):
-    """Recompute ``compute`` for the sessions a batch touched and merge it into the last snapshot.
-
-    Events are stored partitioned by a hash bucket of the session, so only the buckets of
-    touched sessions are read back; the snapshot keeps every other session's rows. With
-    ``finish``, a second snapshot derived from the merged one is published as ``result``.
-    """
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        events, touched = _events_of_touched_sessions(batch, out_dir, epoch)
-        fresh = compute(events)
-        previous = read_snapshot(spark, f"{out_dir}/sessions", before=epoch)
-        merged = fresh if previous is None else previous.join(touched, "session_id", "left_anti").unionByName(fresh)
-        _write_version(merged, f"{out_dir}/sessions", epoch)
-        if finish is not None:
-            _write_version(finish(read_snapshot(spark, f"{out_dir}/sessions")), f"{out_dir}/result", epoch)
-
-    return write
-
+def _first_steps(steps: DataFrame) -> DataFrame:
+    """Each session's first recipe view and the searches before it; all searches while it has no view."""
+    at = F.struct("event_timestamp", "event_id")
+    views = steps.where(F.col("kind") == "view_recipe").groupBy("session_id").agg(F.min(at).alias("view"))
+    open_or_early = F.col("view").isNull() | (at <= F.col("view"))
+    return steps.join(views, "session_id", "left").where(open_or_early).drop("view")
 
-def _session_facts(events: DataFrame) -> DataFrame:
-    """Per session: duration and, when it views a recipe, the searches before the first view."""
-    durations = clickstream.session_durations(events).select("session_id", "duration_seconds")
-    searches = clickstream.searches_before_first_view(events).select("session_id", "searches_before")
-    return durations.join(searches, "session_id", "left")
 
-
-def _metrics_from_facts(facts: DataFrame) -> DataFrame:
-    from larder.functions.timing import mean_1dp
-
-    totals = facts.agg(
+def _metrics(spans: DataFrame, steps: DataFrame) -> DataFrame:
+    """One row: sessions, their mean duration and their mean searches before the first view."""
+    whole = "decimal(38,0)"
+    durations = spans.agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.sum(F.col("duration_seconds").cast("decimal(38,0)")).alias("_ds"),
-        F.sum(F.col("searches_before").cast("decimal(38,0)")).alias("_ss"),
-        F.count("searches_before").alias("_sn"),
+        F.sum(seconds_between("first_event", "last_event").cast(whole)).alias("_ds"),
     )
-    return totals.select(
+    viewers = steps.groupBy("session_id").agg(
+        F.count_if(F.col("kind") == "search").alias("searches"), F.max(F.col("kind") == "view_recipe").alias("views")
+    )
+    searches = viewers.where("views").agg(F.sum(F.col("searches").cast(whole)).alias("_ss"), F.count(F.lit(1)).alias("_sn"))
+    return durations.crossJoin(searches).select(
         "sessions",
         mean_1dp("_ds", "sessions").alias("avg_session_duration"),
         mean_1dp("_ss", "_sn").alias("avg_searches_to_recipe_view"),
@@ -308,46 +266,107 @@ def _metrics_from_facts(facts: DataFrame) -> DataFrame:
 def start_session_metrics(events: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """The corrected session metrics over all events seen so far, after every batch.
 
-    Each batch refreshes the per-session facts of the sessions it touched; the one-row
-    metrics are then an aggregate of those facts, not of every event.
+    Past events are not read again. Each session keeps its first and last time, its first
+    recipe view and the searches before that view, which late events can only add to or cut.
     """
-    sink = _per_session_writer(out_dir, _session_facts, _metrics_from_facts)
-    return _start(deduplicated(events), checkpoint, "append", sink, trigger_once)
+    spans_dir, steps_dir = f"{out_dir}/spans", f"{out_dir}/steps"
+
+    def update(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        k = clickstream.kinds(batch).where(F.col("session_id").isNotNull())
+        fresh = k.select("session_id", F.col("event_timestamp").alias("first_event"), F.col("event_timestamp").alias("last_event"))
+        spans = _with_previous(fresh, spans_dir, epoch).groupBy("session_id").agg(
+            F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event")
+        )
+        _write_version(spans, spans_dir, epoch)
+        steps = k.where(F.col("kind").isin("search", "view_recipe")).drop("recipe_id")
+        _write_version(_first_steps(_with_previous(steps, steps_dir, epoch)), steps_dir, epoch)
+        _write_version(_metrics(read_snapshot(spark, spans_dir), read_snapshot(spark, steps_dir)), f"{out_dir}/result", epoch)
+
+    return _start(deduplicated(events), checkpoint, "append", update, trigger_once)
+
+
+def join_visits(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Visits made of pieces of visits: pieces of a session at most ``gap_seconds`` apart are one.
+
+    Pieces from one batch lie more than the gap apart, so a session has few of them.
+    """
+    by_start = Window.partitionBy("session_id").orderBy("visit_start", "visit_end")
+    reached = F.max("visit_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reached.isNull() | (F.col("visit_start") - reached > F.expr(f"INTERVAL '{gap_seconds}' SECOND"))
+    numbered = pieces.withColumn("_new", apart.cast("int")).withColumn(
+        "visit", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    )
+    return numbered.groupBy("session_id", "visit").agg(
+        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("events").alias("events")
+    )
 
 
 def start_visits(
     events: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True, gap_seconds: int = clickstream.VISIT_GAP_SECONDS
 ) -> StreamingQuery:
-    """Visits split at idle gaps; a late event re-splits only its own session."""
-    sink = _per_session_writer(out_dir, lambda e: clickstream.inactivity_sessions(e, gap_seconds))
-    return _start(deduplicated(events), checkpoint, "append", sink, trigger_once)
+    """Visits split at idle gaps. New events extend, add or join stored visits; past events are not read again."""
+
+    def update(batch: DataFrame, epoch: int) -> None:
+        fresh = clickstream.inactivity_sessions(batch, gap_seconds)
+        _write_version(join_visits(_with_previous(fresh, f"{out_dir}/sessions", epoch), gap_seconds), f"{out_dir}/sessions", epoch)
+
+    return _start(deduplicated(events), checkpoint, "append", update, trigger_once)
+
+
+LATE_EVENT_COLUMNS = (
+    "event_id bigint, session_id string, event_timestamp timestamp_ntz, high_water timestamp_ntz, "
+    "lateness_seconds bigint, late boolean"
+)
+ROWS_PER_BLOCK = 1 << 20
 
 
 def start_late_events(
     events: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True, allowed_seconds: int = 3600
 ) -> StreamingQuery:
-    """Flag events whose time is more than ``allowed_seconds`` behind the high-water mark.
+    """Flag deliveries whose event time is more than ``allowed_seconds`` behind the high-water mark.
 
-    The high-water mark is the latest event time of all earlier batches; it is kept as a
-    one-row table per batch, so a replayed batch sees the same mark.
+    The mark is the latest event time delivered so far, in the order of files (by the time
+    they were written) and of rows within a file. ``events`` must read files directly. The
+    mark at the end of a batch is stored, so a replayed batch sees the same one.
     """
+    file_time = F.lpad(F.unix_micros("_metadata.file_modification_time").cast("string"), 20, "0")
+    row = F.col("_metadata.row_index")
+    block = F.lpad(F.floor(row / ROWS_PER_BLOCK).cast("string"), 12, "0")
+    delivered = events.select(
+        "event_id",
+        "session_id",
+        "event_timestamp",
+        F.concat_ws("|", file_time, "_metadata.file_path", block).alias("block"),
+        row.alias("row"),
+    )
 
     def flag(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         previous = read_snapshot(spark, f"{out_dir}/high_water", before=epoch)
-        mark = previous if previous is not None else spark.createDataFrame([(None,)], "high_water timestamp_ntz")
-        rows = batch.select("event_id", "session_id", "event_timestamp").crossJoin(F.broadcast(mark))
-        lateness = F.timestamp_diff("SECOND", F.col("event_timestamp"), F.col("high_water"))
-        out = rows.withColumn("lateness_seconds", lateness).withColumn(
-            "late", F.coalesce(F.col("lateness_seconds") > F.lit(allowed_seconds), F.lit(False))
+        mark = previous if previous is not None else spark.createDataFrame([(None,)], "mark timestamp_ntz")
+        so_far = running_extent(batch, [], "row", "event_timestamp", F.col("block"), "_low", "_high").crossJoin(F.broadcast(mark))
+        rows = so_far.withColumn("high_water", F.greatest("mark", "_high"))
+        rows = rows.withColumn("lateness_seconds", F.timestamp_diff("SECOND", F.col("event_timestamp"), F.col("high_water")))
+        late = F.coalesce(F.col("lateness_seconds") > F.lit(allowed_seconds), F.lit(False))
+        arrival = F.struct(F.lit(epoch).cast("bigint").alias("batch"), "block", "row")
+        out = rows.select(
+            "event_id", "session_id", "event_timestamp", "high_water", "lateness_seconds", late.alias("late"), arrival.alias("arrival")
         )
         _write_version(out, f"{out_dir}/flags", epoch)
-        new_mark = batch.agg(F.max("event_timestamp").alias("_m")).crossJoin(mark).select(
-            F.greatest("_m", "high_water").alias("high_water")
-        )
+        new_mark = batch.agg(F.max("event_timestamp").alias("_m")).crossJoin(mark).select(F.greatest("_m", "mark").alias("mark"))
         _write_version(new_mark, f"{out_dir}/high_water", epoch)
 
-    return _start(deduplicated(events), checkpoint, "append", flag, trigger_once)
+    return _start(delivered, checkpoint, "append", flag, trigger_once)
+
+
+def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every event once, judged by its first delivery."""
+    arrival = "arrival struct<batch: bigint, block: string, row: bigint>"
+    flags = read_appended(spark, f"{out_dir}/flags", f"{LATE_EVENT_COLUMNS}, {arrival}")
+    columns = [c for c in flags.columns if c not in ("event_id", "arrival")]
+    first = flags.groupBy("event_id").agg(F.min_by(F.struct(*columns), "arrival").alias("first"))
+    return first.select("event_id", "first.*")
 
 
 # ---------------------------------------------------------------------------
@@ -407,10 +426,4 @@ def run_stream_visits(spark, base):
 
 
 def run_stream_late_events(spark, base):
-    out = _drain(spark, base, "late_events", start_late_events)
-    return read_appended(
-        spark,
-        f"{out}/flags",
-        "event_id bigint, session_id string, event_timestamp timestamp_ntz, high_water timestamp_ntz, "
-        "lateness_seconds bigint, late boolean",
-    )
+    return read_late_events(spark, _drain(spark, base, "late_events", start_late_events))

@@ -95,15 +95,26 @@ def test_payload_validation_clean_side_has_every_valid_event_once(spark, sf01):
     assert clean.exceptAll(want).count() == 0
 
 
-def test_late_events_flag_against_earlier_batches(spark, sf001):
-    out = _run_in_two_steps(spark, sf001, streaming.start_late_events)
-    flags = streaming.read_appended(
-        spark,
-        out + "/flags",
-        "event_id bigint, session_id string, event_timestamp timestamp_ntz, high_water timestamp_ntz, lateness_seconds bigint, late boolean",
-    )
+def _first_deliveries(rows, allowed=3600):
+    """Event id -> (seconds behind the latest earlier time, late), one delivery after the other."""
+    mark, found = None, {}
+    for event_id, at in rows:
+        mark = at if mark is None else max(mark, at)
+        behind = int((mark - at).total_seconds())
+        found.setdefault(event_id, (behind, behind > allowed))
+    return found
+
+
+def test_late_events_of_a_single_file_match_a_pass_in_row_order(spark, sf001):
+    stored = pq.read_table(f"{sf001}/website_activity.parquet", columns=["event_id", "event_timestamp"]).to_pydict()
+    want = _first_deliveries(zip(stored["event_id"], stored["event_timestamp"]))
+    got = {r.event_id: (r.lateness_seconds, r.late) for r in streaming.run_stream_late_events(spark, sf001).collect()}
+    assert got == want and any(late for _, late in want.values())
+
+
+def test_late_events_survive_a_restart(spark, sf001):
+    flags = streaming.read_late_events(spark, _run_in_two_steps(spark, sf001, streaming.start_late_events))
     events = load(spark, sf001, "website_activity")
     assert flags.count() == events.select("event_id").distinct().count()
-    bad = flags.where(F.col("late") & ~(F.col("lateness_seconds") > 3600))
-    assert bad.count() == 0
-    assert flags.where(F.col("late")).count() > 0
+    assert flags.where("late <> (lateness_seconds > 3600)").count() == 0
+    assert flags.where("late").count() > 0
