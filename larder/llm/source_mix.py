@@ -196,10 +196,11 @@ def plan_mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, text: str
     rated = (
         numbered.join(sources.join(tilts, "source_no", "left").drop("source"), "source_no")
         .withColumn("rate", F.coalesce(rate(F.col("size")), F.lit(1.0)))
-        .withColumn("block", F.pmod("row_key", F.ceil(F.col("source_docs") / BLOCK_ROWS)))
+        # One key for source and number: grouping by two would keep a whole source in one task.
+        .withColumn("block", F.struct("source_no", F.pmod("row_key", F.ceil(F.col("source_docs") / BLOCK_ROWS)).alias("number")))
         .select("source_no", "block", "doc_id", "row_key", "size", "source_size", "target", "rate")
     )
-    return rated.groupBy("source_no", "block").applyInArrow(
+    return rated.groupBy("block").applyInArrow(
         round_to_copies,
         "source_no int, doc_id long, row_key long, size long, source_size long, target double, copies int",
     )
