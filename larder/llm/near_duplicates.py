@@ -9,10 +9,10 @@ full sets confirm the rest.
 
 Groups can be large, so pairs within a group are never listed. Documents with equal sets form
 one class. In each band key every class is compared with one anchor, the class with the
-smallest id, and linked classes merge. Only classes that share a key but are still apart are
-then compared with each other, so that no link between different texts is lost. A group of n
-close copies costs about n comparisons. Classes just under the wanted similarity to each other
-share keys without ever merging; their comparisons can grow with the square of their number.
+smallest id, and linked classes merge. Classes that share a key but are still apart meet once
+more, by their rarest shingles, so that no link between different texts is lost. A group of n
+close copies costs about n comparisons, and texts just under the wanted similarity to it
+mostly have too many shingles of their own to be compared at all.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.batches import Texts, add_text_columns
+from larder.llm.batches import ROWS_TOGETHER, Texts, add_text_columns
 from larder.llm.storage import Scratch, read_table
 
 BUCKETS = 256
@@ -232,6 +232,68 @@ def shingles_of(documents: DataFrame, wanted: DataFrame, words_together: int, te
     return add_text_columns(texts.dropDuplicates(["id"]).select("id", "text"), "shingles binary", start).drop("text")
 
 
+def early_shingles(scratch: Scratch, sets: DataFrame, shingles: DataFrame, least_percent: int) -> DataFrame:
+    """The rarest shingles of each set, one of which every link between two sets starts with.
+
+    All shingles get one order, rarest first. What two sets share starts at their first common
+    shingle, so it is bounded by what each of them has from there on (``left``). ``sets`` has
+    ``id`` and ``n_shingles``. A row holds both, ``shingle`` and ``left``.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_TOGETHER):
+                part = batch.slice(at, ROWS_TOGETHER)
+                held = part["shingles"].to_pylist()
+                ids = np.repeat(part["id"].to_numpy(), [len(one) // 8 for one in held])
+                yield pa.RecordBatch.from_pydict({"id": ids, "shingle": np.frombuffer(b"".join(held), dtype=np.int64)})
+
+    each = shingles.join(sets.select("id"), "id").select("id", "shingles").mapInArrow(work, "id long, shingle long")
+    common = scratch.keep(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "common_shingles")
+    ordered = each.join(common, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    # Shingles that one set alone has are the rarest and come before the common ones.
+    return scratch.keep(
+        ordered.join(sets, "id")
+        .select("id", "n_shingles", F.size("common").alias("size"), F.posexplode("common").alias("at", "held"))
+        .select("id", "n_shingles", F.col("held.shingle").alias("shingle"), (F.col("size") - F.col("at")).alias("left"))
+        .where(F.col("left") * 100 >= F.col("n_shingles") * least_percent),
+        "early_shingles",
+    )
+
+
+def meetings(scratch: Scratch, early: DataFrame, roots: DataFrame) -> DataFrame:
+    """Early shingles that several groups have, each with ``largest`` and ``central``.
+
+    These are the largest of the groups and its set with the fewest rarer shingles.
+    """
+    held = early.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    groups = held.groupBy("shingle", "root").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("left", "id"))["id"].alias("central")
+    )
+    shared = groups.groupBy("shingle").agg(F.max(F.struct("n", "root", "central")).alias("top"), F.count(F.lit(1)).alias("groups"))
+    largest = scratch.keep(
+        shared.where("groups > 1").select("shingle", F.col("top.root").alias("largest"), "top.central"), "largest_groups"
+    )
+    return scratch.keep(held.join(largest, "shingle"), "meetings")
+
+
+def pairs_across(met: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs (``id``, ``other``) of different groups that can share enough shingles; none is lost.
+
+    The largest group of a shingle is never compared with itself.
+    """
+    one, two = met.where("root <> largest").alias("one"), met.alias("two")
+    once = (F.col("two.root") == F.col("two.largest")) | (F.col("one.id") < F.col("two.id"))
+    enough = F.least("one.left", "two.left") * (100 + least_percent) >= (
+        F.col("one.n_shingles") + F.col("two.n_shingles")
+    ) * least_percent
+    return (
+        one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.root") != F.col("two.root")) & once & enough)
+        .select(F.col("one.id").alias("id"), F.col("two.id").alias("other"))
+        .distinct()
+    )
+
+
 def group_near_duplicates(
     documents: DataFrame, words_together: int = 5, least_percent: int = 80, text: str = "text"
 ) -> DataFrame:
@@ -269,28 +331,27 @@ def group_near_duplicates(
     near_sets = scratch.keep(sets.join(members, "id"), "near_sets")
     shingles = scratch.keep(shingles_of(texts, near_sets.select("id", "text_key"), words_together), "shingles")
     with_anchor = keys.where("id <> anchor").select("id", F.col("anchor").alias("other")).distinct()
-    links = scratch.keep(
-        linked(likely(with_anchor, near_sets, least_percent / 100), shingles, least_percent), "links"
-    )
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        return scratch.keep(linked(likely(pairs, near_sets, least_percent / 100), shingles, least_percent), name)
+
+    links = confirmed(with_anchor, "links")
     roots = components(scratch, links)
 
     # Sets that share a key but are in different groups still have to be compared.
-    placed = scratch.keep(
-        keys.join(roots, "id", "left")
-        .join(near_sets.select("id", "n_shingles"), "id")
-        .select("id", "key", F.coalesce("root", "id").alias("root"), "n_shingles"),
-        "placed",
-    )
+    placed = scratch.keep(keys.join(roots, "id", "left").select("id", "key", F.coalesce("root", "id").alias("root")), "placed")
     split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = scratch.keep(placed.join(split.select("key"), "key"), "apart")
-    one, two = apart.alias("one"), apart.alias("two")
-    fitting = F.least("one.n_shingles", "two.n_shingles") * 100 >= F.greatest("one.n_shingles", "two.n_shingles") * least_percent
-    across = (
-        one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.root") < F.col("two.root")) & fitting)
-        .select(F.col("one.id").alias("id"), F.col("two.id").alias("other"))
-        .distinct()
+    apart = scratch.keep(
+        near_sets.join(placed.join(split.select("key"), "key").select("id").distinct(), "id").select("id", "n_shingles"), "apart"
     )
-    more = scratch.keep(linked(likely(across, near_sets, least_percent / 100), shingles, least_percent), "more_links")
+    early = early_shingles(scratch, apart, shingles, least_percent)
+    # The central set of a large group takes in most that the anchors left out.
+    met = meetings(scratch, early, roots)
+    with_central = met.where("root <> largest").select("id", F.col("central").alias("other")).distinct()
+    links = links.unionByName(confirmed(with_central, "central_links"))
+    roots = components(scratch, links)
+    across = pairs_across(meetings(scratch, early, roots), least_percent)
+    more = confirmed(across, "more_links")
     if not more.isEmpty():
         roots = components(scratch, links.unionByName(more))
 
