@@ -66,6 +66,10 @@ class ChunkEncoder:
         apart = [i for w in "abc" for i in self._library.encode(w, add_special_tokens=False).ids]
         if probe != apart:
             raise ValueError("expected a vocabulary that drops white space")
+        if self._library.decoder is not None:
+            raise ValueError("expected a vocabulary whose tokens are decoded as they are")
+        known = self._library.get_vocab(with_added_tokens=True)
+        self._tokens = {number: token for token, number in known.items()}
         self._words: dict[str, bytes] = {"": b""}
         self._chunks: dict[str, bytes] = {}
 
@@ -86,10 +90,8 @@ class ChunkEncoder:
 
     def decode_all(self, encoded: list[bytes]) -> list[str]:
         """The text of each sequence of ids, special tokens included."""
-        return [
-            self._library.decode(np.frombuffer(ids, dtype="<u4").tolist(), skip_special_tokens=False)
-            for ids in encoded
-        ]
+        token = self._tokens.__getitem__
+        return [" ".join(map(token, np.frombuffer(ids, dtype="<u4").tolist())) for ids in encoded]
 
     def _cut(self, text: str) -> list[tuple[str, bool]]:
         """The text as chunk interiors (``True``) and the words across the joins (``False``)."""
