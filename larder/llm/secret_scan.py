@@ -4,8 +4,9 @@ Three patterns name known forms: assignments such as ``token = ...``, cloud acce
 long runs of hexadecimal digits. Secrets of unknown form stand out by their randomness. Each
 long candidate string is scanned with a sliding window whose Shannon entropy is kept up to
 date from the counts of its characters: one character enters, one leaves, and only their two
-terms change. The threshold depends on the candidate's character class. Strings that are
-random but harmless, such as UUIDs, are on an allow list.
+terms change. The threshold depends on the candidate's character class. Long words and slugs
+have as much entropy as short keys, so a window must also hold many neighbours that words and
+numbers seldom have. Strings that are random but harmless, such as UUIDs, are on an allow list.
 """
 
 from __future__ import annotations
@@ -29,33 +30,54 @@ HEX = r"[0-9a-f]{32,}"
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-# Harmless strings that may look random: UUIDs, sample keys of manuals, plain words, numbers.
+# Random but harmless parts of a candidate: UUIDs.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example",
-    r"^[^0-9]*$",
-    r"^[0-9=_/+-]*$",
+    r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])",
 )
+# Candidates that are harmless as a whole: sample keys of manuals and plain words.
+HARMLESS = r"(?i)example|^[^0-9]*$"
+
+# Letters that follow each letter in words: 98% of the letter pairs of a vocabulary of
+# European languages, and the order of the alphabet.
+FOLLOWERS = (
+    "a:bcdfghiklmnprstuvwyz b:aceilorsu c:acdehiklorstuy d:adegilorsuvy "
+    "e:abcdefghiklmnopqrstuvwxy f:aefgilortu g:aeghilnorsu h:aeinortuy i:abcdefgjklmnoprstvxz "
+    "j:aekou k:aeilnos l:adefiklmostuvy m:abeimnopsuy n:acdefgiklnostuvy "
+    "o:abcdefgiklmnoprstuvwy p:aehilopqrstu q:ru r:abcdefgiklmnoprstuvy s:acehiklmopstuwy "
+    "t:acehilorstuwy u:abcdefgilmnprstv v:aeiow w:aehinosx x:eipty y:aeilmnopsz z:aei"
+)
+
+
+def odd_neighbours() -> str:
+    """A pattern for each character whose next one seldom follows it in words and numbers."""
+    rare = []
+    for entry in FOLLOWERS.split():
+        letter, usual = entry.split(":")
+        rare.append(f"{letter}(?=[{''.join(sorted(set(string.ascii_lowercase) - set(usual)))}])")
+    return rf"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])|(?i:{'|'.join(rare)})"
 
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Candidates that fit ``pattern``, suspect from ``bits`` of entropy a character.
+    """Parts of candidates that fit ``pattern``, and when a window of them is suspect.
 
-    ``alphabet`` holds every character such a candidate can have.
+    ``alphabet`` holds every character such a part can have. A window is suspect from ``bits``
+    of entropy a character, if it has at least ``odd`` pairs of odd neighbours.
     """
 
     pattern: str
     alphabet: str
     bits: float
+    odd: int
 
 
-# A candidate belongs to the first class it fits. A window of 20 characters has 4.32 bits at
-# most; random strings come close to what their alphabet allows, words stay well below.
+# Every candidate fits the second or the third class as a whole; hexadecimal parts are also
+# judged alone, since their few letters give less entropy.
+SYMBOLS = "+/_=-"
 CLASSES = (
-    CharacterClass(r"^([0-9a-f]+|[0-9A-F]+)$", string.hexdigits, 3.0),
-    CharacterClass(r"^([0-9a-z]+|[0-9A-Z]+)$", string.digits + string.ascii_letters, 3.8),
-    CharacterClass(r"(?=.*[a-z])(?=.*[A-Z])", string.digits + string.ascii_letters + "+/_=-", 3.95),
+    CharacterClass(r"(?<![0-9A-Za-z])([0-9a-f]{20,}|[0-9A-F]{20,})(?![0-9A-Za-z])", string.hexdigits, 3.0, 4),
+    CharacterClass(r"^([^A-Z]+|[^a-z]+)$", string.digits + string.ascii_letters + SYMBOLS, 3.8, 7),
+    CharacterClass(r"^(?=.*[a-z])(?=.*[A-Z]).+$", string.digits + string.ascii_letters + SYMBOLS, 3.95, 8),
 )
 KINDS = ("assign", "access", "hex", "entropy")
 SPANS = "array<struct<start: int, kind: int, end: int>>"
@@ -136,15 +158,33 @@ def highest_entropy(candidate: Column, alphabet: str, window: int = WINDOW) -> C
     return F.aggregate(moves, start, step, lambda state: math.log2(window) - state["lowest"] / window)
 
 
+def has_odd_window(candidate: Column, least: int, window: int = WINDOW) -> Column:
+    """Whether some window of ``candidate`` holds ``least`` pairs of odd neighbours."""
+    marks = F.split(F.regexp_replace(candidate, odd_neighbours(), "!"), "")
+    places = F.array_compact(F.transform(marks, lambda mark, at: F.when(mark == "!", at)))
+    later = F.slice(places, F.lit(least), F.length(candidate))
+    near = F.zip_with(places, later, lambda first, last: F.coalesce(last - first < window - 1, F.lit(False)))
+    return F.exists(near, lambda both: both)
+
+
 def looks_random(candidate: Column) -> Column:
-    """Whether a candidate is too random for its character class and on no allow list."""
-    suspect = F.lit(False)
-    for kind in reversed(CLASSES):
-        suspect = F.when(candidate.rlike(kind.pattern), highest_entropy(candidate, kind.alphabet) >= kind.bits).otherwise(suspect)
-    harmless = F.lit(False)
+    """Whether a part of a candidate is too random for its character class.
+
+    A gap of one window takes the place of what is on the allow list.
+    """
     for pattern in ALLOWED:
-        harmless = harmless | candidate.rlike(pattern)
-    return F.when(harmless, False).otherwise(suspect)
+        candidate = F.regexp_replace(candidate, pattern, "-" * WINDOW)
+    harmless = candidate.rlike(HARMLESS)
+    suspect = F.lit(False)
+    for kind in CLASSES:
+        parts = F.regexp_extract_all(candidate, F.lit(kind.pattern), F.lit(0))
+        suspect = suspect | F.exists(
+            parts,
+            lambda part: F.when(
+                has_odd_window(part, kind.odd), highest_entropy(part, kind.alphabet) >= kind.bits
+            ).otherwise(False),
+        )
+    return ~harmless & suspect
 
 
 def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
