@@ -61,8 +61,8 @@ def odd_neighbours() -> str:
 class CharacterClass:
     """Parts of candidates that fit ``pattern``, and when a window of them is suspect.
 
-    ``alphabet`` holds every character such a part can have. A window is suspect from ``bits``
-    of entropy a character, if it has at least ``odd`` pairs of odd neighbours.
+    ``alphabet`` holds every character such a part can have. ``bits`` of entropy a character
+    and ``odd`` pairs of neighbours are what about 99 of 100 random windows reach.
     """
 
     pattern: str
@@ -72,12 +72,13 @@ class CharacterClass:
 
 
 # Every candidate fits the second or the third class as a whole; hexadecimal parts are also
-# judged alone, since their few letters give less entropy.
+# judged alone, since their few letters give less entropy. Mixed case counts as one case does,
+# because a key in one case may be joined to a path in another.
 SYMBOLS = "+/_=-"
 CLASSES = (
-    CharacterClass(r"(?<![0-9A-Za-z])([0-9a-f]{20,}|[0-9A-F]{20,})(?![0-9A-Za-z])", string.hexdigits, 3.0, 4),
-    CharacterClass(r"^([^A-Z]+|[^a-z]+)$", string.digits + string.ascii_letters + SYMBOLS, 3.8, 7),
-    CharacterClass(r"^(?=.*[a-z])(?=.*[A-Z]).+$", string.digits + string.ascii_letters + SYMBOLS, 3.95, 8),
+    CharacterClass(r"(?<![0-9A-Za-z])([0-9a-f]{20,}|[0-9A-F]{20,})(?![0-9A-Za-z])", string.hexdigits, 2.9, 4),
+    CharacterClass(r"^([^A-Z]+|[^a-z]+)$", string.digits + string.ascii_letters + SYMBOLS, 3.4, 7),
+    CharacterClass(r"^(?=.*[a-z])(?=.*[A-Z]).+$", string.digits + string.ascii_letters + SYMBOLS, 3.4, 8),
 )
 KINDS = ("assign", "access", "hex", "entropy")
 SPANS = "array<struct<start: int, kind: int, end: int>>"
