@@ -30,12 +30,12 @@ HEX = r"[0-9a-f]{32,}"
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-# Random but harmless parts of a candidate: UUIDs.
+# Random but harmless parts of a candidate: UUIDs and the sample keys of cloud manuals.
 ALLOWED = (
     r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])",
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYz?EXAMPLEKEY",
+    r"je7MtGbClwBF/2Zp9Utk/h3yCo8nvbEXAMPLEKEY",
 )
-# Candidates that are harmless as a whole: sample keys of manuals and plain words.
-HARMLESS = r"(?i)example|^[^0-9]*$"
 
 # Letters that follow each letter in words: 98% of the letter pairs of a vocabulary of
 # European languages, and the order of the alphabet.
@@ -175,7 +175,6 @@ def looks_random(candidate: Column) -> Column:
     """
     for pattern in ALLOWED:
         candidate = F.regexp_replace(candidate, pattern, "-" * WINDOW)
-    harmless = candidate.rlike(HARMLESS)
     suspect = F.lit(False)
     for kind in CLASSES:
         parts = F.regexp_extract_all(candidate, F.lit(kind.pattern), F.lit(0))
@@ -185,7 +184,7 @@ def looks_random(candidate: Column) -> Column:
                 has_odd_window(part, kind.odd), highest_entropy(part, kind.alphabet) >= kind.bits
             ).otherwise(False),
         )
-    return ~harmless & suspect
+    return suspect
 
 
 def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
