@@ -8,7 +8,7 @@ document sizes; each step is one distributed aggregate over all sources.
 
 Rates become whole copies by carrying the rounding error from longer to shorter documents, so
 a source misses its target by about the length of its shortest documents. This runs in small
-blocks of a source, so a source may hold most of the corpus.
+blocks of a source, so a source may hold most of the corpus. Equal rows are rounded as one.
 """
 
 from __future__ import annotations
@@ -145,23 +145,20 @@ def solve_tilts(scratch: Scratch, sources: DataFrame, sizes: DataFrame, most: in
 def round_to_copies(block: pa.Table) -> pa.Table:
     """Whole copies for the documents of one block, from the longest to the shortest.
 
-    What rounding takes too much or too little passes on to the next document. Rows with the
-    same key get the same copies.
+    What rounding takes too much or too little passes on to the next document. A document
+    stands for ``docs`` equal rows, which all get the same copies.
     """
     size = block["size"].to_numpy()
     key = block["row_key"].to_numpy()
-    wanted = block["rate"].to_numpy() * size
+    words = size * block["docs"].to_numpy()
+    wanted = block["rate"].to_numpy() * words
     copies = np.ones(len(size), dtype=np.int32)
     order = np.lexsort((key, -size))
     carry = 0.0
-    before = None
     for at in order[size[order] > 0].tolist():
-        if before is None or key[at] != key[before]:
-            chosen = min(MOST_COPIES, max(0, int((wanted[at] + carry) / size[at] + 0.5)))
-        copies[at] = chosen
-        carry += wanted[at] - chosen * size[at]
-        before = at
-    return block.drop_columns(["rate", "block"]).append_column("copies", pa.array(copies))
+        copies[at] = min(MOST_COPIES, max(0, int((wanted[at] + carry) / words[at] + 0.5)))
+        carry += wanted[at] - copies[at] * words[at]
+    return block.drop_columns(["rate", "block", "size", "docs"]).append_column("copies", pa.array(copies))
 
 
 def plan_mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, text: str = "text") -> DataFrame:
@@ -179,7 +176,6 @@ def plan_mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, text: str
     )
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"),
-        F.count(F.lit(1)).alias("source_docs"),
         F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("mean_size"),
         F.min(F.when(F.col("size") > 0, F.col("size"))).alias("least_size"),
     )
@@ -189,20 +185,27 @@ def plan_mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, text: str
         sized.join(names, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name"), "numbered"
     )
     scratch.drop(sized)
+    keys = scratch.keep(
+        numbered.groupBy("source_no", "row_key", "size").agg(F.count(F.lit(1)).alias("docs")), "row_keys"
+    )
     sizes = scratch.keep(
-        numbered.where("size > 0").groupBy("source_no", "size").agg(F.count(F.lit(1)).alias("docs")), "size_counts"
+        keys.where("size > 0").groupBy("source_no", "size").agg(F.sum("docs").alias("docs")), "size_counts"
     )
+    # Kept, so that its true size lets the sources be broadcast below.
+    key_counts = scratch.keep(keys.groupBy("source_no").agg(F.count(F.lit(1)).alias("source_keys")), "key_counts")
     tilts = solve_tilts(scratch, sources, sizes)
     rated = (
-        numbered.join(sources.join(tilts, "source_no", "left").drop("source"), "source_no")
+        keys.join(sources.join(tilts, "source_no", "left").join(key_counts, "source_no").drop("source"), "source_no")
         .withColumn("rate", F.coalesce(rate(F.col("size")), F.lit(1.0)))
         # One key for source and number: grouping by two would keep a whole source in one task.
-        .withColumn("block", F.struct("source_no", F.pmod("row_key", F.ceil(F.col("source_docs") / BLOCK_ROWS)).alias("number")))
-        .select("source_no", "block", "doc_id", "row_key", "size", "source_size", "target", "rate")
+        .withColumn("block", F.struct("source_no", F.pmod("row_key", F.ceil(F.col("source_keys") / BLOCK_ROWS)).alias("number")))
+        .select("source_no", "block", "row_key", "size", "docs", "source_size", "target", "rate")
+    )
+    rounded = rated.groupBy("block").applyInArrow(
+        round_to_copies, "source_no int, row_key long, source_size long, target double, copies int"
     )
-    return rated.groupBy("block").applyInArrow(
-        round_to_copies,
-        "source_no int, doc_id long, row_key long, size long, source_size long, target double, copies int",
+    return numbered.join(rounded, ["source_no", "row_key"]).select(
+        "source_no", "doc_id", "row_key", "size", "source_size", "target", "copies"
     )
 
 
