@@ -10,7 +10,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     """``text`` and ``label`` of at most ``rows`` labelled documents, always the same ones.
 
     The sample follows a hash of the id, so it is spread evenly over the labels. Labels that
-    are NULL or name no document are passed over.
+    are NULL or name no document are passed over. Of several texts with one id, the one with
+    the smallest hash is taken, and NULL only if there is no other.
     """
     picked = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
@@ -19,7 +20,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )
-    return documents.select("doc_id", text).join(F.broadcast(picked), "doc_id").drop("doc_id")
+    order = F.struct(F.col(text).isNull(), F.xxhash64(text), text)
+    return (
+        documents.select("doc_id", text)
+        .join(F.broadcast(picked), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min_by(text, order).alias(text))
+        .select(text, "label")
+    )
 
 
 def held_out_ids() -> Column:
