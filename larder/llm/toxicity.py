@@ -7,8 +7,9 @@ compares them with a few landmark words instead, and corrects for how alike thos
 
 The landmarks are the words of labelled documents that tell toxic from clean ones best. A
 document is described by how much of its vocabulary is close to each landmark. A linear
-support vector machine with a calibrated output scores it. Words recur, so each Python worker
-compares a word once.
+support vector machine with a calibrated output scores it. Long texts are also scored in
+sections, so that clean text around a toxic passage does not hide it. Words recur, so each
+Python worker compares a word once.
 """
 
 from __future__ import annotations
@@ -43,6 +44,11 @@ FAINT = 0.35
 SAMPLE_ROWS = 8000
 MEMO_SIZE = 600_000
 TOXIC_FROM = 0.3
+# Characters of a section. A long text has many, each of which may be wrong, so their scores
+# count this much less than that of the whole text.
+SECTION = 2000
+SECTION_LOSS = 0.2
+SPACE = regex.compile(r"\s")
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{N}]+")
 # Three or more single letters in a row, as in an insult that is spaced out.
 SPACED = regex.compile(r"(?<!\S)(?:\p{L}[^\p{L}\p{N}]{0,2}\s){2,}\p{L}(?!\p{L})")
@@ -58,6 +64,16 @@ def words_of(text: str | None) -> set[str]:
     return plain
 
 
+def sections_of(text: str | None) -> list[str]:
+    """The whole text in parts of about ``SECTION`` characters, cut at white space."""
+    text = text or ""
+    parts, start = [], 0
+    while len(text) - start > 1.5 * SECTION and (gap := SPACE.search(text, start + SECTION)):
+        parts.append(text[start : gap.start()])
+        start = gap.start()
+    return [*parts, text[start:]]
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All subsequences of three letters within ``SPAN``, as word number, code and weight.
 
@@ -304,13 +320,23 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = S
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1, higher is likelier toxic) and ``predicted`` (0 or 1).
 
-    Every row stays. NULL and empty texts hold no word and get the lowest evidence.
+    A long text gets the score of its most toxic section, less ``SECTION_LOSS``, if that is
+    higher. Every row stays. NULL and empty texts hold no word and get the lowest evidence.
     Columns that already have one of the two names are replaced.
     """
 
     def start():
         near = Landmarks(model.landmarks)
-        return lambda texts: [model.scores(near.describe(texts))]
+
+        def score(texts: Texts):
+            scores = model.scores(near.describe(texts))
+            for at, text in enumerate(texts):
+                sections = sections_of(text)
+                if len(sections) > 1:
+                    scores[at] = max(scores[at], model.scores(near.describe(sections)).max() - SECTION_LOSS)
+            return [scores]
+
+        return score
 
     return add_text_columns(documents, "score double", start, text).withColumn(
         "predicted", (F.col("score") >= TOXIC_FROM).cast("int")
