@@ -27,7 +27,7 @@ from larder.llm.byte_words import SPACED, cut_by_bytes, expand, grouped, mix, sq
 from larder.llm.storage import Scratch, read_table
 
 # Bytes of text in a block, and words for which one range of hashes is made.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 RANGE_WORDS = 1 << 20
 # One learning text in so many teaches the weights instead of the counts.
 WEIGHTS_EVERY = 10
@@ -179,7 +179,8 @@ def total_counts(blocks: DataFrame, text: str, ranges: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
                 block = Block(unpack_rows(row["rows"]).field(text))
                 counts = block.counts(expand(row["learned"], np.bool_))
                 cuts = [0, *np.searchsorted(block.keys, edges).tolist(), len(block.keys)]
