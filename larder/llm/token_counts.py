@@ -5,11 +5,12 @@ up the rank of every neighbouring pair, takes the lowest rank of each pre-token
 that pair everywhere in it at once, until no pair of the vocabulary is left. What remains
 are the tokens. The rounds depend on the longest pre-token, not on the number of them.
 
-Most words recur, so each Python worker remembers the count of up to ``MEMO_SIZE`` words.
+Most words recur, so each task remembers the count of up to ``MEMO_SIZE`` words.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import os
 from functools import lru_cache
@@ -31,7 +32,7 @@ PRE_TOKEN = regex.compile(
 # Characters whose letter and number classes are the same in every Unicode version in use.
 SETTLED = regex.compile(r"[\u0000-\u0377\u0400-\u052f\u2010-\u2027]*")
 SPACE_RUN = regex.compile(r" \s|\s ")
-MEMO_SIZE = 400_000
+MEMO_SIZE = 200_000
 # Longer words are seldom met again and are not remembered.
 MEMO_WORD = 64
 # Pre-tokens merged together: bounds the arrays of one round.
@@ -76,6 +77,12 @@ class TokenCounter:
         self._keys, self._ranks, self._merged = pairs[np.argsort(pairs[:, 0])].T.copy()
         self._inner: dict[str, int] = {}
 
+    def fresh(self) -> TokenCounter:
+        """The same counter with no word remembered."""
+        other = copy.copy(self)
+        other._inner = {}
+        return other
+
     def count(self, text: str | None) -> int:
         return self.count_all([text])[0]
 
@@ -159,6 +166,7 @@ class TokenCounter:
 
 @lru_cache(maxsize=2)
 def counter_for(vocabulary: str) -> TokenCounter:
+    """The parsed vocabulary, which a Python worker keeps; count with a ``fresh`` copy of it."""
     return TokenCounter(vocabulary)
 
 
@@ -179,7 +187,7 @@ def count_tokens(
     shared = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def start():
-        counter = counter_for(shared.value)
+        counter = counter_for(shared.value).fresh()
         return lambda texts: [counter.count_all(texts)]
 
     return add_text_columns(documents, "n_tokens long", start, text).withColumns(

@@ -2,7 +2,7 @@
 
 A text is cut where a rolling hash of its last characters hits a fixed pattern. The cuts
 depend on the content alone, so a passage that many documents share gives the same chunks
-in each, and a Python worker encodes such a chunk once. A cut may split a word and so give
+in each, and a task encodes such a chunk once. A cut may split a word and so give
 wrong tokens beside it. Each join is therefore encoded again, from the last white space
 before the cut to the first one after it, over as many chunks as that takes. The vocabulary
 drops white space and never lets a token cross it, so from there on the tokens agree exactly
@@ -11,6 +11,7 @@ with those of the uncut text.
 
 from __future__ import annotations
 
+import copy
 import os
 from functools import lru_cache
 
@@ -27,9 +28,9 @@ VOCABULARY = "word_bpe_49k.json"
 # Characters under the rolling hash, and characters in a chunk on average, as powers of two.
 HASH_DOUBLINGS = 4
 CHUNK_BITS = 9
-# Chunks and words that a Python worker remembers.
-CHUNK_MEMO = 40_000
-WORD_MEMO = 400_000
+# Bytes of chunks and words that a task remembers, and what each of them takes besides.
+MEMO_BYTES = 128 << 20
+ENTRY_BYTES = 200
 # Control characters that str.split() takes for white space and the vocabulary does not.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -70,22 +71,31 @@ class ChunkEncoder:
             raise ValueError("expected a vocabulary whose tokens are decoded as they are")
         known = self._library.get_vocab(with_added_tokens=True)
         self._tokens = {number: token for token, number in known.items()}
+        self._forget()
+
+    def _forget(self) -> None:
         self._words: dict[str, bytes] = {"": b""}
         self._chunks: dict[str, bytes] = {}
+        self._held = 0
+
+    def fresh(self) -> ChunkEncoder:
+        """The same encoder with nothing remembered."""
+        other = copy.copy(self)
+        other._forget()
+        return other
 
     def encode_all(self, texts: Texts) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers; none for ``None`` and ``""``."""
-        if len(self._words) > WORD_MEMO:
-            self._words = {"": b""}
-        if len(self._chunks) > CHUNK_MEMO:
-            self._chunks.clear()
+        if self._held > MEMO_BYTES:
+            self._forget()
         plans = [self._cut(text) if text else [] for text in texts]
         inner = {piece for plan in plans for piece, whole in plan if whole}
         new_chunks = {piece: split_words(piece) for piece in inner.difference(self._chunks)}
         joins = {piece for plan in plans for piece, whole in plan if not whole}
         self._learn(joins.union(*new_chunks.values()).difference(self._words))
         for piece, words in new_chunks.items():
-            self._chunks[piece] = b"".join(map(self._words.__getitem__, words))
+            self._chunks[piece] = ids = b"".join(map(self._words.__getitem__, words))
+            self._held += len(piece) + len(ids) + ENTRY_BYTES
         return [b"".join(self._chunks[p] if whole else self._words[p] for p, whole in plan) for plan in plans]
 
     def decode_all(self, encoded: list[bytes]) -> list[str]:
@@ -113,7 +123,8 @@ class ChunkEncoder:
     def _learn(self, words: set[str]) -> None:
         fresh = list(words)
         for word, encoding in zip(fresh, self._library.encode_batch_fast(fresh, add_special_tokens=False)):
-            self._words[word] = np.array(encoding.ids, dtype="<u4").tobytes()
+            self._words[word] = ids = np.array(encoding.ids, dtype="<u4").tobytes()
+            self._held += len(word) + len(ids) + ENTRY_BYTES
 
 
 def white_space_ends(chunk: str) -> tuple[int, int]:
@@ -130,6 +141,7 @@ def split_words(piece: str) -> list[str]:
 
 @lru_cache(maxsize=2)
 def encoder_for(vocabulary: str) -> ChunkEncoder:
+    """The parsed vocabulary, which a Python worker keeps; encode with a ``fresh`` copy of it."""
     return ChunkEncoder(vocabulary)
 
 
@@ -145,7 +157,7 @@ def encode_documents(documents: DataFrame, vocabulary_path: str, text: str = "te
 
     def start():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = encoder_for(shared.value)
+        encoder = encoder_for(shared.value).fresh()
 
         def derive(texts: Texts):
             encoded = encoder.encode_all(texts)
