@@ -70,11 +70,15 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class GradeModel:
-    """``grades`` in rising order, one threshold between neighbours, and shared weights."""
+    """``grades`` in rising order, one threshold between neighbours, and shared weights.
+
+    ``rated`` is false if there was no rating to learn from.
+    """
 
     grades: np.ndarray
     thresholds: np.ndarray
     weights: np.ndarray
+    rated: bool = True
 
     def at_most(self, x: np.ndarray) -> np.ndarray:
         """P(grade <= g) for each row of ``x`` and every grade but the last."""
@@ -101,7 +105,7 @@ def fit_grades(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY, steps: in
     """
     grades = np.unique(y).astype(float) if len(y) else np.zeros(1)
     if len(grades) < 2:
-        return GradeModel(grades, np.zeros(0), np.zeros(x.shape[1] if x.ndim == 2 else 0, dtype=np.float32))
+        return GradeModel(grades, np.zeros(0), np.zeros(x.shape[1], dtype=np.float32), len(y) > 0)
     level = np.searchsorted(grades, y)
     shares = np.cumsum(np.bincount(level))[:-1] / len(y)
     cuts = np.log(shares / (1 - shares))
@@ -145,7 +149,7 @@ def learn_grades(
 
     sample = labelled_sample(documents, ratings, rating, sample_rows, text)
     rows = add_text_columns(sample, "features binary", start, text).select("features", "label").collect()
-    x = np.array([np.frombuffer(row.features, dtype=np.float32) for row in rows])
+    x = np.array([np.frombuffer(row.features, dtype=np.float32) for row in rows] or np.zeros((0, len(features("")))))
     return fit_grades(x, np.array([row.label for row in rows]))
 
 
@@ -153,6 +157,7 @@ def grade_documents(documents: DataFrame, model: GradeModel, wanted: float = 1.0
     """Add ``expected_grade``, ``p_wanted`` (probability of at least ``wanted``) and ``kept``.
 
     Every row stays. NULL and empty texts get the grade that their missing features imply.
+    A model without any rating gives grade 0 and rejects nothing.
     Columns that already have one of the three names are replaced.
     """
 
@@ -160,7 +165,7 @@ def grade_documents(documents: DataFrame, model: GradeModel, wanted: float = 1.0
         def derive(texts: Texts):
             x = np.array([features(t) for t in texts])
             likely = model.at_least(x, wanted)
-            return pa.array(model.expected_grade(x)), pa.array(likely), pa.array(likely >= KEEP_FROM)
+            return pa.array(model.expected_grade(x)), pa.array(likely), pa.array((likely >= KEEP_FROM) | (not model.rated))
 
         return derive
 
