@@ -378,12 +378,15 @@ def keep_one_of_each(documents: DataFrame, words_together: int = 5, least_percen
         marked.groupBy(key).agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"), F.max("n_shingles").alias("size")),
         "verdicts",
     )
-    keyed_rows = documents.withColumn("row_key", F.xxhash64("doc_id", F.xxhash64(text)))
+    # The columns travel as one, so that none of them can clash with the key.
+    keyed_rows = documents.select(
+        F.struct(*documents.columns).alias("document"), F.xxhash64("doc_id", F.xxhash64(text)).alias("row_key")
+    )
     repeated = verdicts.where("kept and n > 1 and size > 0").select("row_key")
     others = verdicts.where("not kept").select("row_key").unionByName(repeated)
     single = keyed_rows.join(others, "row_key", "left_anti")
     first = keyed_rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return single.unionByName(first).select(*documents.columns)
+    return single.unionByName(first).select("document.*")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
