@@ -18,12 +18,14 @@ def _col(c) -> Column:
 def parse(text) -> Column:
     """The JSON value that the text holds, NULL when it is not exactly one value.
 
-    The parser stops after the first value, so the text is read as the first element of a
-    list: whatever follows the value then breaks the list or adds elements to it. An object
-    that repeats a key is not valid.
+    The parser stops after the first value, whatever follows. So the text is read as the first
+    element of a list, with its own hash behind it. A text does not hold its own hash (one in
+    2**64 would): if the list's second element is the hash, the text neither closed the list
+    nor added to it. An object that repeats a key is not valid.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(",0]")))
-    alone = F.try_variant_get(listed, "$[2]", "variant").isNull()
+    own_hash = F.xxhash64(_col(text))
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(","), own_hash.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "bigint") == own_hash
     return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
@@ -33,17 +35,36 @@ def is_object_text(text) -> Column:
     return F.coalesce(parse(t).isNotNull() & t.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
+# A string, a bracket, a colon or comma, or a run of anything else (a number or name).
+JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[\]{}:,]|[^\s"\[\]{}:,]++'
+
+
+def written_value(text, key: str) -> Column:
+    """The token that stands after top-level ``key`` in the text of a JSON object."""
+
+    def step(state: Column, token: Column) -> Column:
+        change = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        is_key = (state["depth"] == 1) & (token == f'"{key}"')
+        return F.struct(
+            (state["depth"] + change).alias("depth"),
+            F.when(is_key, 1).when((state["place"] == 1) & (token == ":"), 2).otherwise(0).alias("place"),
+            F.coalesce(state["value"], F.when(state["place"] == 2, token)).alias("value"),
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("place"), F.lit(None).cast("string").alias("value"))
+    tokens = F.regexp_extract_all(_col(text), F.lit(JSON_TOKEN), F.lit(0))
+    return F.aggregate(tokens, start, step, lambda state: state["value"])
+
+
 def literal_text(text, key: str) -> Column:
     """Top-level ``key`` of the payload as it is written: a number keeps its digits.
 
-    The parser normalises numbers (``7.50`` gives 7.5), so the digits are looked up in the
-    text, after the key, where they stand for the parsed value.
+    The parser normalises numbers (``7.50`` gives 7.5), so they are read from the text.
     """
-    value = field_text(parse(text), key)
-    is_text = F.schema_of_variant(F.try_variant_get(parse(text), f"$.{key}", "variant")) == "STRING"
-    numbers = F.regexp_extract_all(_col(text), F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    written = F.filter(numbers, lambda n: n.try_cast("double") == value.try_cast("double"))
-    return F.when(is_text, value).otherwise(F.coalesce(F.get(written, F.lit(0)), value))
+    value = F.try_variant_get(parse(text), f"$.{key}", "variant")
+    as_text = F.try_variant_get(value, "$", "string")
+    is_number = as_text.isNotNull() & F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(is_number, F.coalesce(written_value(text, key), as_text)).otherwise(as_text)
 
 
 def field_text(variant, key: str) -> Column:

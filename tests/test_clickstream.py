@@ -191,3 +191,32 @@ def test_view_totals_shuffle_no_payloads(spark, sf001):
     below = plan[plan.index("Aggregate") :].split("\n")
     aggregates = [line for line in below if "Aggregate" in line]
     assert aggregates and not any("event_details" in line for line in aggregates)
+
+
+@pytest.mark.parametrize(
+    "text, is_object, recipe_id",
+    [
+        ('{"recipe_id": 7.50}', True, "7.50"),
+        ('{"x": {"recipe_id": 7.0}, "recipe_id": 7.00}', True, "7.00"),
+        ('{"recipe_id": 7.00, "x": [{"recipe_id": 7.0}]}', True, "7.00"),
+        ('{"a": "recipe_id", "b": "\\"recipe_id\\": 3.0", "recipe_id": 3}', True, "3"),
+        ('{"recipe_id": "07"}', True, "07"),
+        ('{"recipe_id": null}', True, None),
+        ('{"Recipe_id": 5}', True, None),
+        ('{"recipe_id": 1}]', False, None),
+        ('{"recipe_id": 1}] junk', False, None),
+        ('{"recipe_id": 1}, 2', False, None),
+        ('{"recipe_id": 1} {"b": 2}', False, None),
+        ('{"recipe_id": 1', False, None),
+        ('["recipe_id"]', False, None),
+        ("", False, None),
+        (None, False, None),
+    ],
+)
+def test_payload_is_one_whole_object_and_numbers_keep_their_digits(spark, text, is_object, recipe_id):
+    from larder.functions.payload import is_object_text, literal_text
+
+    row = spark.createDataFrame([(text,)], "t string").select(
+        is_object_text("t").alias("ok"), literal_text("t", "recipe_id").alias("id")
+    ).first()
+    assert (row.ok, row.id) == (is_object, recipe_id)
