@@ -31,6 +31,7 @@ from larder.functions.geo import haversine_m, meters_to_miles, miles_2dp, whole_
 from larder.functions.text import full_name, lower_key, trim_spaces, upper_key
 from larder.operators.nearest import knn_candidates, within_radii, within_radius
 from larder.operators.ranking import top_n_per_group
+from larder.operators.spelling import within_edits
 from larder.plans import plain_sql
 from larder.session import ensure_checkpoint_root
 from larder.sources import default_table_root, inline_values, load, publish_and_read
@@ -185,6 +186,35 @@ def unlocatable_addresses(addresses: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_places(addresses: DataFrame, cities: DataFrame, edits: int = 2) -> DataFrame:
+    """The intended place of every address whose city matches no place of the gazetteer.
+
+    Candidates are names of the address's state at most ``edits`` single-character edits away.
+    ``edits`` is the smallest distance found, ``candidates`` how many names have it, and
+    ``suggested_city`` the first of them by code point. Addresses without a candidate stay,
+    with NULLs and 0. Each distinct spelling is looked up once, however many addresses have it.
+    """
+    lost = unlocatable_addresses(addresses, cities).where(F.col("reason") == "no_match").drop("reason")
+    lost = lost.withColumns({"group": lower_key("customer_state"), "text": lower_key("customer_city")})
+    names = cities.select(lower_key("state_abbr").alias("group"), lower_key("city_name").alias("name")).distinct()
+    found = within_edits(lost.select("group", "text").distinct(), names, edits)
+    nearest = (
+        found.groupBy("group", "text", "edits")
+        .agg(F.min("name").alias("suggested_city"), F.count(F.lit(1)).alias("candidates"))
+        .groupBy("group", "text")
+        .agg(F.min(F.struct("edits", "suggested_city", "candidates")).alias("best"))
+    )
+    return lost.join(nearest, ["group", "text"], "left").select(
+        "address_id",
+        "customer_id",
+        "customer_city",
+        "customer_state",
+        "best.suggested_city",
+        F.col("best.edits").cast("int").alias("edits"),
+        F.coalesce("best.candidates", F.lit(0)).cast("bigint").alias("candidates"),
+    )
+
+
 def customers_per_place(addresses: DataFrame, cities: DataFrame, approximate: bool = False) -> DataFrame:
     """Distinct addresses and customers per gazetteer (name, state), after cleaning address text.
 
@@ -588,6 +618,10 @@ def publish_unlocatable_addresses(spark, base, table_root):
     return publish_and_read(run_unlocatable_addresses(spark, base), table_root, "quarantine_unlocatable_addresses")
 
 
+def run_misspelt_places(spark, base):
+    return misspelt_places(load(spark, base, "customer_address"), load(spark, base, "us_cities"))
+
+
 def run_customers_per_place(spark, base):
     return customers_per_place(*_t(spark, base, "customer_address", "us_cities"))
 
