@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.ranking import list_in_order, pivot_ranked, rank_with_ties, top_k
+from larder.operators.ranks import add_score
 from larder.plans import plain_sql
+from larder.session import ensure_checkpoint_root
 from larder.sources import default_table_root, load_customer, load_lineitem, load_orders, publish_and_read
 
 SEGMENT = "AUTOMOBILE"
@@ -201,6 +203,39 @@ def spend_by_segment_priority(customer: DataFrame, orders: DataFrame, lineitem:
 # Jobs over stored tables: (spark, folder of Parquet tables) -> DataFrame
 
 
+def customer_orders(customer: DataFrame, orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """Every ordering customer's latest order date, number of orders and exact spend.
+
+    Orders without lines count and add nothing to the spend.
+    """
+    spend = lineitem.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.sum("l_extendedprice").alias("order_spend"))
+    totals = (
+        orders.select("o_orderkey", F.col("o_custkey").alias("customer_key"), "o_orderdate")
+        .join(spend, "o_orderkey", "left")
+        .groupBy("customer_key")
+        .agg(
+            F.max("o_orderdate").alias("last_order_date"),
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("order_spend"), F.lit(0)).cast("decimal(22,2)").alias("spend"),
+        )
+    )
+    return customer.select(F.col("c_custkey").alias("customer_key")).join(totals, "customer_key")
+
+
+def customer_value_scores(totals: DataFrame) -> DataFrame:
+    """Score each customer from 1 to 5 on recency, number of orders and spend.
+
+    ``totals`` is the result of ``customer_orders``. A score tells which fifth of the customers
+    has lower values: 5 means that at least four fifths do. It is read several times, so pass a
+    stored or checkpointed table.
+    """
+    rows = totals.count()
+    scored = totals
+    for value, name in (("last_order_date", "recency_score"), ("orders", "orders_score"), ("spend", "spend_score")):
+        scored = add_score(scored, value, name, rows)
+    return scored.select(*totals.columns, "recency_score", "orders_score", "spend_score")
+
+
 def _inputs(spark: SparkSession, base: str):
     return load_customer(spark, base), load_orders(spark, base), load_lineitem(spark, base)
 
@@ -234,6 +269,11 @@ def run_costliest_lines_per_customer(spark: SparkSession, base: str) -> DataFram
     return costliest_lines_per_customer(load_orders(spark, base), load_lineitem(spark, base))
 
 
+def run_customer_value_scores(spark: SparkSession, base: str) -> DataFrame:
+    ensure_checkpoint_root(spark)
+    return customer_value_scores(customer_orders(*_inputs(spark, base)).checkpoint())
+
+
 def run_spend_by_segment_priority(spark: SparkSession, base: str) -> DataFrame:
     return spend_by_segment_priority(*_inputs(spark, base))
 

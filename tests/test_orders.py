@@ -13,6 +13,7 @@ JOBS = [
     ("urgent_order_top_parts_corrected", orders.run_urgent_order_top_parts_corrected),
     ("costliest_lines_per_customer", orders.run_costliest_lines_per_customer),
     ("spend_by_segment_priority", orders.run_spend_by_segment_priority),
+    ("customer_value_scores", orders.run_customer_value_scores),
 ]
 
 
@@ -91,3 +92,19 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(o_orderpriority)" in plan or "IsNotNull(o_orderpriority)" in plan
     assert df.where(F.col("part_price").isNull()).count() == 0
+
+
+def test_rows_below_are_exact_wherever_ranges_split(spark):
+    import random
+
+    from larder.operators.ranks import add_score, rows_below
+
+    pick = random.Random(6)
+    values = [None] * 7 + [pick.choice([1, 1, 1, pick.randint(-50, 900)]) for _ in range(900)]
+    table = spark.createDataFrame([(v,) for v in values], "value int")
+    below = {v: sum(w is None or w < v for w in values) if v is not None else 0 for v in set(values)}
+    for ranges in (1, 2, 7, 64):
+        assert {r.value: r.below for r in rows_below(table, "value", ranges=ranges).collect()} == below
+    scored = add_score(table, "value", "score", len(values)).collect()
+    assert sorted((str(r.value), r.score) for r in scored) == sorted((str(v), 1 + 5 * below[v] // len(values)) for v in values)
+    assert rows_below(table.where("false"), "value").count() == 0
