@@ -372,13 +372,25 @@ def recipe_save_rate(events: DataFrame) -> DataFrame:
     return c.withColumn("save_rate", F.when(F.col("views") > 0, F.col("saves") / F.col("views")))
 
 
+def searches(events: DataFrame) -> DataFrame:
+    """De-duplicated searches: ``event_id``, ``session_id`` and the normalised ``phrase``.
+
+    Searches whose query is not a text, or has nothing but white space, are left out.
+    """
+    k = events.withColumn("_v", parse("event_details")).where(event_kind("_v") == "search")
+    q = k.select("event_id", "session_id", search_phrase("_v").alias("phrase")).dropDuplicates(["event_id"])
+    return q.where(F.col("phrase") != "")
+
+
+def search_phrase(variant: str) -> Column:
+    """The payload's query with case and spacing normalised; NULL if it is not a text."""
+    is_text = F.schema_of_variant(F.try_variant_get(variant, "$.query", "variant")) == F.lit("STRING")
+    return F.when(is_text, normalise_phrase(field_text(variant, "query")))
+
+
 def popular_searches(events: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent normalised search phrases with searches and sessions."""
-    k = events.withColumn("_v", parse("event_details")).where(event_kind("_v") == "search")
-    is_text = F.schema_of_variant(F.try_variant_get("_v", "$.query", "variant")) == F.lit("STRING")
-    phrase = normalise_phrase(field_text("_v", "query")).alias("phrase")
-    q = k.where(is_text).select("event_id", "session_id", phrase).dropDuplicates(["event_id"])
-    q = q.where(F.col("phrase") != "")
+    q = searches(events)
     counts = q.groupBy("phrase").agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("session_id").alias("sessions"))
     best = top_k(counts, [F.col("searches").desc(), F.col("phrase").asc()], n)
     rank = F.row_number().over(Window.orderBy(F.col("searches").desc(), F.col("phrase").asc()))
