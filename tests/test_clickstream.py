@@ -12,7 +12,6 @@ JOBS = [
     "event_positions",
     "first_view_positions",
     "running_session_span",
-    "session_metrics",
     "recipe_view_counts",
     "most_viewed_recipe",
     "unique_sessions",

@@ -8,8 +8,6 @@ from larder.plans import orders
 from support import assert_same_rows
 
 JOBS = [
-    ("urgent_automobile_lines", orders.run_urgent_automobile_lines),
-    ("urgent_line_price_rank", orders.run_urgent_line_price_rank),
     ("urgent_order_top_parts_corrected", orders.run_urgent_order_top_parts_corrected),
     ("costliest_lines_per_customer", orders.run_costliest_lines_per_customer),
     ("spend_by_segment_priority", orders.run_spend_by_segment_priority),

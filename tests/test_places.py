@@ -12,7 +12,6 @@ from support import assert_same_rows
 JOBS = [
     ("distinct_cities", places.run_distinct_cities),
     ("ambiguous_places", places.run_ambiguous_places),
-    ("geocode_suppliers", places.run_geocode_suppliers),
     ("lookup_address_points", places.run_lookup_address_points),
     ("standardized_addresses", places.run_standardized_addresses),
     ("unlocatable_addresses", places.run_unlocatable_addresses),

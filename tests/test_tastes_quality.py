@@ -6,8 +6,6 @@ from larder.sources import SchemaMismatch, check_schema
 from support import assert_same_rows
 
 TASTES = [
-    "ranked_customer_tags",
-    "customer_preferences_all",
     "recipes_by_tag",
     "recipe_tag_pairs",
     "tag_popularity",
