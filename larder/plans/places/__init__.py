@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import haversine_m, meters_to_miles, miles_2dp, whole_miles
 from larder.functions.text import full_name, lower_key, trim_spaces, upper_key
+from larder.operators.components import connected
 from larder.operators.nearest import knn_candidates, within_radii, within_radius
 from larder.operators.ranking import top_n_per_group
 from larder.operators.spelling import within_edits
@@ -246,6 +247,32 @@ def watched_place_addresses(spark: SparkSession, addresses: DataFrame, places: S
     ).select("address_id", "customer_id", "customer_city", "customer_state", "watched_city", "watched_state")
 
 
+def customer_households(customers: DataFrame, addresses: DataFrame, cities: DataFrame) -> DataFrame:
+    """The household of every customer: accounts that share an email, or a name and a place.
+
+    Links carry on from account to account. ``household_id`` is the smallest customer id of
+    the household and ``accounts`` its size. All accounts with one email are linked to the
+    smallest of them only, so a widely shared email costs one link an account.
+    """
+    people = customers.select(
+        "customer_id", lower_key("email").alias("email"), lower_key("first_name").alias("first"), lower_key("last_name").alias("last")
+    )
+    homes = standardized_addresses(addresses, cities).where("known_place").select("customer_id", "clean_city", "clean_state")
+    named = people.where("first <> '' and last <> ''").join(homes.distinct(), "customer_id")
+
+    def star(rows: DataFrame, *keys: str) -> DataFrame:
+        smallest = rows.groupBy(*keys).agg(F.min("customer_id").alias("other"))
+        return rows.join(smallest, [*keys]).select(F.col("customer_id").alias("id"), "other")
+
+    links = star(people.where("email <> ''"), "email").unionByName(star(named, "first", "last", "clean_city", "clean_state"))
+    roots = connected(links).select(F.col("id").alias("customer_id"), "root")
+    placed = customers.select("customer_id").join(roots, "customer_id", "left").select(
+        "customer_id", F.coalesce("root", "customer_id").alias("household_id")
+    )
+    sizes = placed.groupBy("household_id").agg(F.count_distinct("customer_id").alias("accounts"))
+    return placed.join(sizes, "household_id").select("customer_id", "household_id", "accounts")
+
+
 # ---------------------------------------------------------------------------
 # Anchors
 
@@ -618,6 +645,10 @@ def publish_unlocatable_addresses(spark, base, table_root):
     return publish_and_read(run_unlocatable_addresses(spark, base), table_root, "quarantine_unlocatable_addresses")
 
 
+def run_customer_households(spark, base):
+    return customer_households(*(load(spark, base, name) for name in ("customer_data", "customer_address", "us_cities")))
+
+
 def run_misspelt_places(spark, base):
     return misspelt_places(load(spark, base, "customer_address"), load(spark, base, "us_cities"))
 
