@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from larder.llm.storage import read_table
 
-ASSIGN = (
-    r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-)
+KEY_NAME = "(?i:password|passwd|secret|token|api_?key)"
+ASSIGN = rf"""({KEY_NAME})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED = 8
 # Long enough matches of AKIA[A-Z0-9]+ (16 characters) and [0-9a-f]+ (32 characters).
 ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -115,10 +114,6 @@ def spans_of(text: Column, pattern: str, kind: str, group: int = 0, least: int =
     return F.when(text.rlike(pattern), found).otherwise(no_spans())
 
 
-def text_at(text: Column, span: Column) -> Column:
-    return F.substring(text, span["start"] + 1, span["end"] - span["start"])
-
-
 def highest_entropy(candidate: Column, alphabet: str, window: int = WINDOW) -> Column:
     """The most bits a character that any window of ``candidate`` has.
 
@@ -187,12 +182,56 @@ def looks_random(candidate: Column) -> Column:
     return suspect
 
 
+def random_spans(text: Column, named: Column) -> Column:
+    """Spans of random strings outside the ``named`` ones.
+
+    A named secret is cut out of the candidate that it touches, and what is left on either
+    side is judged on its own, so a key beside a known one is not missed. Candidates are judged
+    as they are matched; only those that may hold a secret get a position.
+    """
+    matches = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    parts = F.arrays_zip(F.slice(F.split(text, CANDIDATE), F.lit(1), F.size(matches)).alias("before"), matches.alias("match"))
+
+    def step(state: Column, part: Column) -> Column:
+        start = state["at"] + F.length(part["before"])
+        end = start + F.length(part["match"])
+        suspect = part["match"].rlike(f"{ACCESS}|{HEX}|{KEY_NAME}") | looks_random(part["match"])
+        found = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"))
+        return F.struct(
+            end.alias("at"), F.when(suspect, F.array_append(state["found"], found)).otherwise(state["found"]).alias("found")
+        )
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int, match: string>>").alias("found"))
+
+    def outside(span: Column) -> Column:
+        near = F.filter(named, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+        starts = F.array_distinct(F.concat(F.array(span["start"]), F.transform(near, lambda s: s["end"])))
+        free = F.filter(starts, lambda at: ~F.exists(near, lambda s: (s["start"] <= at) & (at < s["end"])))
+        next_named = lambda at: F.array_min(F.transform(near, lambda s: F.when(s["start"] >= at, s["start"])))
+        pieces = F.transform(
+            free,
+            lambda at: F.struct(
+                at.alias("start"),
+                F.lit(KINDS.index("entropy")).alias("kind"),
+                F.coalesce(next_named(at), span["end"]).alias("end"),
+            ),
+        )
+        piece_text = lambda piece: F.substring(
+            span["match"], piece["start"] - span["start"] + 1, piece["end"] - piece["start"]
+        )
+        return F.filter(pieces, lambda piece: (piece["end"] - piece["start"] >= WINDOW) & looks_random(piece_text(piece)))
+
+    candidates = F.aggregate(parts, nothing, step, lambda state: state["found"])
+    return F.flatten(F.transform(candidates, outside)).cast(SPANS)
+
+
 def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add ``secrets`` to each row: spans sorted by start, then by kind.
 
     A span has ``start`` and ``end`` in code points (end exclusive) and ``kind``, an index
     into ``KINDS``. Spans of the named patterns may overlap each other; random strings are
-    reported only outside them. Every row stays; NULL and empty texts have no spans.
+    reported only outside them. Every row stays; NULL and empty texts have no spans. A column
+    that is already named ``secrets`` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     named = F.concat(
@@ -200,11 +239,7 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
         spans_of(body, ACCESS, "access"),
         spans_of(body, HEX, "hex"),
     )
-    random = F.filter(
-        spans_of(body, CANDIDATE, "entropy"),
-        lambda span: ~F.exists("secrets", lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
-        & looks_random(text_at(body, span)),
-    )
+    random = F.when(body.rlike(CANDIDATE), random_spans(body, F.col("secrets"))).otherwise(no_spans())
     return documents.withColumn("secrets", named).withColumn("secrets", F.array_sort(F.concat("secrets", random)))
 
 
@@ -213,7 +248,7 @@ def mask_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Overlapping spans give one mark. Texts without a secret, NULL included, are unchanged.
     """
-    body = F.col(text)
+    body = F.col("body")
 
     def step(state: Column, span: Column) -> Column:
         clear = F.concat(state["done"], F.substring(body, state["at"] + 1, span["start"] - state["at"]), F.lit(MASK))
@@ -226,8 +261,10 @@ def mask_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     masked = F.aggregate(
         "secrets", start, step, lambda state: F.concat(state["done"], F.substring(body, state["at"] + 1, F.length(body)))
     )
-    found = find_secrets(documents, text)
-    return found.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(body)).drop("secrets")
+    # The columns travel as one, so that none of them can clash with the spans.
+    found = find_secrets(documents.select(F.struct(*documents.columns).alias("document"), F.col(text).alias("body")), "body")
+    clean = F.when(F.size("secrets") > 0, masked).otherwise(body)
+    return found.select(*(clean.alias(c) if c == text else F.col("document")[c].alias(c) for c in documents.columns))
 
 
 def span_list(spans: Column) -> Column:
