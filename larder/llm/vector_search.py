@@ -35,7 +35,7 @@ PACKED = "ids binary, keys binary, cutoffs binary, vectors binary, width int"
 
 def scaled(vector: str) -> Column:
     """Whole-number components; NULL when the vector or a component is NULL or not finite."""
-    parts = F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE).cast("int"))
+    parts = F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     return F.when(sound, parts)
 
@@ -43,7 +43,7 @@ def scaled(vector: str) -> Column:
 def matrix(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Ragged vectors as one matrix; missing components are zero."""
     vectors = rows.to_numpy(zero_copy_only=False)
-    out = np.zeros((len(vectors), max(map(len, vectors), default=0)), dtype=np.int32)
+    out = np.zeros((len(vectors), max(map(len, vectors), default=0)), dtype=np.int64)
     for at, vector in enumerate(vectors):
         out[at, : len(vector)] = vector
     return out
@@ -93,9 +93,13 @@ def each_pair(pairs: DataFrame, choose: Callable[..., tuple[np.ndarray, np.ndarr
             for row in batch.to_pylist():
                 query_ids, ids = (np.frombuffer(row[name], np.int64) for name in ("query_ids", "ids"))
                 queries, block = (
-                    np.frombuffer(row[vectors], np.int32).reshape(n, row[width]).astype(np.float64)
+                    np.frombuffer(row[vectors], np.int64).reshape(n, row[width])
                     for vectors, width, n in (("query_vectors", "query_width", len(query_ids)), ("vectors", "width", len(ids)))
                 )
+                # Doubles multiply faster, and are exact as long as no sum can reach 2**53.
+                largest = [float(np.abs(side).max(initial=0)) for side in (queries, block)]
+                if largest[0] * largest[1] * block.shape[1] < 2**53:
+                    queries, block = queries.astype(np.float64), block.astype(np.float64)
                 cutoffs = np.frombuffer(row["query_cutoffs"], np.float64)
                 of, to, score = choose(queries, block, query_ids[:, None] == ids[None, :], cutoffs)
                 yield pa.RecordBatch.from_pydict(
@@ -147,6 +151,8 @@ def top_k_by_inner_product(queries: DataFrame, vectors: DataFrame, k: int = 5) -
 
     def over_cutoff(queries, block, own, cutoffs):
         parts = slices_of(queries, block)
+        # A little lower, so that rounding the cutoff to a double loses no entry.
+        cutoffs = cutoffs - np.abs(cutoffs) * 2**-50
         share = cutoffs[:, None] / SLICES
         of, to = np.nonzero(np.logical_or.reduce([part >= share for part in parts]) & ~own)
         score = sum(part[of, to] for part in parts)
