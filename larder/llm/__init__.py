@@ -13,6 +13,9 @@ function that applies it to a folder of stored tables:
 ``vector_search``    exact top-k inner products
 ``token_ids``        encode and decode documents with chunk reuse
 ``near_duplicates``  group near copies by word shingles
+``language_model``   score texts with a bigram model learned from some of them
+``text_search``      rank texts for queries by their words
+``whitening``        principal components of vectors with unit variance
 
 Nothing outside this package imports it.
 """
