@@ -4,6 +4,9 @@
 - ``places``      place lookups, nearest suppliers, coverage and watched places
 - ``tastes``      survey answers, tag rankings, preference pivots, recipe tags
 - ``clickstream`` web sessions, payload parsing and recipe-view metrics
+- ``menus``       recipe suggestions from tastes and tags
+- ``searches``    what visitors search for and find
+- ``ranges``      session figures for any range of days
 - ``quality``     table profiles and quarantines of unusable rows
 
 Beside each job module lie ``.sql`` files: the same question written as plain SQL over
