@@ -15,6 +15,7 @@ from larder.functions.text import lower_key
 from larder.operators.overlap import candidates
 from larder.operators.ranking import top_n_per_group
 from larder.plans.clickstream import recipe_view_totals
+from larder.session import stored
 from larder.sources import load
 
 
@@ -41,11 +42,13 @@ def personal_menu(
     recipe have no row.
     """
     views = recipe_view_totals(events, recipes).select("recipe_id", "views")
-    items = recipe_labels(recipes).join(views, "recipe_id", "left").select(
+    seen = recipe_labels(recipes).join(views, "recipe_id", "left").select(
         F.col("recipe_id").alias("item"), "labels", F.coalesce("views", F.lit(0)).alias("views")
-    ).withColumn("place", F.struct(-F.col("views"), "item"))
+    )
     likes = customer_likes(survey, tags).join(customers.select("customer_id"), "customer_id")
-    likes = likes.withColumn("query", F.xxhash64("labels"))
+    # Stored, so that the log and the survey are read once, not for every way to find a match.
+    items = stored(seen.withColumn("place", F.struct(-F.col("views"), "item")))
+    likes = stored(likes.withColumn("query", F.xxhash64("labels")))
     queries = likes.select("query", "labels").dropDuplicates(["query"])
     pairs = (
         candidates(queries, items, n, most_shared_first=True)

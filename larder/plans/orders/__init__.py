@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from larder.operators.ranking import list_in_order, pivot_ranked, rank_with_ties, top_k
 from larder.operators.ranks import add_score
 from larder.plans import plain_sql
-from larder.session import ensure_checkpoint_root
+from larder.session import stored
 from larder.sources import default_table_root, load_customer, load_lineitem, load_orders, publish_and_read
 
 SEGMENT = "AUTOMOBILE"
@@ -270,8 +270,7 @@ def run_costliest_lines_per_customer(spark: SparkSession, base: str) -> DataFram
 
 
 def run_customer_value_scores(spark: SparkSession, base: str) -> DataFrame:
-    ensure_checkpoint_root(spark)
-    return customer_value_scores(customer_orders(*_inputs(spark, base)).checkpoint())
+    return customer_value_scores(stored(customer_orders(*_inputs(spark, base))))
 
 
 def run_spend_by_segment_priority(spark: SparkSession, base: str) -> DataFrame:

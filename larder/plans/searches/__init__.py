@@ -9,6 +9,7 @@ from larder.functions.payload import event_kind, field_whole_number, parse
 from larder.operators.sequence import next_in_order, time_bucket
 from larder.plans import plain_sql
 from larder.plans.clickstream import search_phrase, searches
+from larder.session import stored
 from larder.sources import load
 
 # A word: letters, combining marks and decimal digits.
@@ -68,13 +69,11 @@ def unmet_searches(events: DataFrame, recipes: DataFrame) -> DataFrame:
 
     Words match whole, whatever their order; phrases without a word are left out.
     """
-    demand = (
-        searches(events)
-        .groupBy("phrase")
-        .agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("session_id").alias("sessions"))
-        .withColumn("words", distinct_words(F.col("phrase")))
-        .where(F.size("words") > 0)
+    phrases = searches(events).groupBy("phrase").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("session_id").alias("sessions")
     )
+    # Stored, so that the log is read once however often the phrases are.
+    demand = stored(phrases.withColumn("words", distinct_words(F.col("phrase"))).where(F.size("words") > 0))
     return demand.join(answered(demand, recipe_words(recipes)), "words", "left_anti").select("phrase", "searches", "sessions")
 
 
@@ -103,7 +102,7 @@ def search_outcomes(events: DataFrame, bucket_unit: str = "minute") -> DataFrame
         .dropDuplicates(["event_id"])
     )
     bucket = time_bucket("event_timestamp", bucket_unit)
-    followed = next_in_order(steps, "session_id", ["event_timestamp", "event_id"], "step", bucket, "next_step")
+    followed = next_in_order(stored(steps), "session_id", ["event_timestamp", "event_id"], "step", bucket, "next_step")
     led = followed.where("is_search and phrase <> ''").select(
         "phrase", F.when(F.col("next_step") != "search", F.col("next_step").cast("bigint")).alias("recipe_id")
     )

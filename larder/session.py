@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RUNTIME_SETTINGS = {
     # Timestamps are zone-less wall-clock values; truncation and date parts must not shift.
@@ -55,3 +55,9 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
     root = tempfile.mkdtemp(prefix="larder-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
     return checkpoint_root(spark)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for several readers."""
+    ensure_checkpoint_root(df.sparkSession)
+    return df.checkpoint()
