@@ -31,8 +31,8 @@ MOST_STEPS = 60
 
 
 def row_key(documents: DataFrame, text: str = "text") -> Column:
-    """The same for rows with the same id and text only."""
-    return F.xxhash64("doc_id", text)
+    """The same for rows with the same source, id and text only."""
+    return F.xxhash64("source", "doc_id", text)
 
 
 def number_sources(scratch: Scratch, sources: DataFrame) -> DataFrame:
@@ -212,11 +212,12 @@ def plan_mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, text: str
 def take_mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, text: str = "text") -> DataFrame:
     """The mix itself: each document as often as the plan takes it, with its own columns."""
     copies = plan_mix(documents, weights, text).select("row_key", "copies").distinct()
+    # The columns travel as one, so that none of them can clash with the plan.
+    rows = documents.select(F.struct(*documents.columns).alias("document"), row_key(documents, text).alias("row_key"))
     return (
-        documents.withColumn("row_key", row_key(documents, text))
-        .join(copies, "row_key")
+        rows.join(copies, "row_key")
         .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-        .select(*documents.columns)
+        .select("document.*")
     )
 
 
