@@ -26,8 +26,6 @@ BLOCK = "block"
 # A mined combination must cover this share of the decided pages and be blocked this often.
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.95
-# Tokens in a mined combination at most, the verdict aside.
-MAX_TOKENS = 3
 INDEX_TYPE = "map<string, array<struct<rule: int, size: int>>>"
 
 
@@ -83,30 +81,65 @@ def address_tokens() -> Column:
     return F.array_distinct(F.concat(words_of("host"), words_of("path")))
 
 
+@dataclass(frozen=True)
+class MinedRules:
+    """Combinations of items that mark blocked pages.
+
+    ``items`` names the item of each token that matters. Tokens which always come together
+    share an item, since any of them says as much as all.
+    """
+
+    items: dict[str, str]
+    combinations: list[list[str]]
+
+
+def items_of(tokens: Column, items: dict[str, str]) -> Column:
+    """The distinct items of ``tokens``; tokens without one are passed over."""
+    lookup = F.from_json(F.lit(json.dumps(items)), "map<string, string>")
+    return F.array_distinct(F.filter(F.transform(tokens, lambda token: lookup[token]), lambda item: item.isNotNull()))
+
+
 def mine_block_rules(
-    decided: DataFrame,
-    min_support: float = MIN_SUPPORT,
-    min_confidence: float = MIN_CONFIDENCE,
-    max_tokens: int = MAX_TOKENS,
-) -> list[list[str]]:
+    decided: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> MinedRules:
     """Token combinations that mark blocked pages, from ``tokens`` and ``verdict`` columns.
 
-    A combination that holds a smaller one is left out. The number of results is bounded by
-    the support threshold and the tokens of an address, not by the number of pages.
+    A combination that holds a smaller one is left out. So a token that suffices alone needs no
+    mining, nor does one that all pages have or that too few blocked pages have. Tokens of
+    exactly the same pages are mined as one item; otherwise every subset of a shared path would
+    be a combination. The support threshold bounds the tokens left, whatever the number of pages.
     """
-    label = F.concat(F.lit("verdict:"), "verdict")
-    transactions = decided.select(F.array_append("tokens", label).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(transactions)
-    rules = (
-        model.associationRules.where(F.col("consequent")[0] == f"verdict:{BLOCK}")
-        .where(F.size("antecedent") <= max_tokens)
-        .select(F.array_sort("antecedent").alias("tokens"))
+    blocked = F.col("verdict") == BLOCK
+    # Sums of two hashes over a token's pages tell which tokens have the same pages.
+    marks = [F.xxhash64("tokens", "verdict", F.lit(seed)).cast("decimal(20,0)").alias(f"mark{seed}") for seed in (1, 2)]
+    n_pages = decided.count()
+    frequent = (
+        decided.select(F.explode("tokens").alias("token"), blocked.cast("int").alias("blocked"), *marks)
+        .groupBy("token")
+        .agg(
+            F.count(F.lit(1)).alias("pages"),
+            F.sum("blocked").alias("blocked"),
+            F.struct(F.sum("mark1"), F.sum("mark2")).alias("same_pages"),
+        )
+        .where(F.col("blocked") >= min_support * n_pages)
+        .groupBy("same_pages", "pages", "blocked")
+        .agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+        .collect()
     )
-    shortest: list[set[str]] = []
-    for tokens in sorted((row.tokens for row in rules.collect()), key=lambda t: (len(t), t)):
-        if not any(held <= set(tokens) for held in shortest):
-            shortest.append(set(tokens))
-    return [sorted(tokens) for tokens in shortest]
+    items = {token: row.tokens[0] for row in frequent for token in row.tokens}
+    alone = {row.tokens[0] for row in frequent if row.blocked >= min_confidence * row.pages}
+    everywhere = {row.tokens[0] for row in frequent if row.pages == n_pages}
+    open_items = {token: item for token, item in items.items() if item not in alone | everywhere}
+    shortest = [{item} for item in sorted(alone)]
+    if len(set(open_items.values())) > 1:
+        label = F.concat(F.lit("verdict:"), "verdict")
+        transactions = decided.select(F.array_append(items_of(F.col("tokens"), open_items), label).alias("items"))
+        model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(transactions)
+        rules = model.associationRules.where(F.col("consequent")[0] == f"verdict:{BLOCK}").select("antecedent")
+        for found in sorted((sorted(row.antecedent) for row in rules.collect()), key=lambda t: (len(t), t)):
+            if not any(held <= set(found) for held in shortest):
+                shortest.append(set(found))
+    return MinedRules(items, [sorted(combination) for combination in shortest])
 
 
 def matches_any(tokens: Column, combinations: list[list[str]]) -> Column:
@@ -133,8 +166,9 @@ def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = LISTED, url: str
         {"rule": listed_rule(rules, "name"), "verdict": listed_rule(rules, "verdict")}
     )
     decided = judged.where(F.col("verdict").isNotNull()).select(address_tokens().alias("tokens"), "verdict")
-    mined = F.when(matches_any(address_tokens(), mine_block_rules(decided)), BLOCK).otherwise(ALLOW)
-    return judged.withColumn("verdict", F.coalesce("verdict", mined))
+    mined = mine_block_rules(decided)
+    found = matches_any(items_of(address_tokens(), mined.items), mined.combinations)
+    return judged.withColumn("verdict", F.coalesce("verdict", F.when(found, BLOCK).otherwise(ALLOW)))
 
 
 def run_url_rules(spark: SparkSession, folder: str) -> DataFrame:
