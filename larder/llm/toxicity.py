@@ -6,15 +6,16 @@ would miss. Comparing all words with all training words would not scale. Nyströ
 compares them with a few landmark words instead, and corrects for how alike those are.
 
 The landmarks are the words of labelled documents that tell toxic from clean ones best. A
-document is described by how much of its vocabulary is close to each landmark. A linear
-support vector machine with a calibrated output scores it. Long texts are also scored in
-sections, so that clean text around a toxic passage does not hide it. Words recur, so each
-Python worker compares a word once.
+passage is described by how much of its vocabulary is close to each landmark. A linear
+support vector machine gives its margin. A text of any length counts as its most toxic
+passage, so that clean text around it does not hide it; the calibrated output allows for how
+many passages there are. Words recur, so each Python worker compares a word once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -44,10 +45,10 @@ FAINT = 0.35
 SAMPLE_ROWS = 8000
 MEMO_SIZE = 600_000
 TOXIC_FROM = 0.3
-# Characters of a section. A long text has many, each of which may be wrong, so their scores
-# count this much less than that of the whole text.
-SECTION = 2000
-SECTION_LOSS = 0.2
+# Characters of a section; a passage is two neighbouring sections.
+SECTION = 500
+# Slots of the table that tells most letter codes without a landmark from the rest.
+SLOTS = 1 << 20
 SPACE = regex.compile(r"\s")
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{N}]+")
 # Three or more single letters in a row, as in an insult that is spaced out.
@@ -65,10 +66,14 @@ def words_of(text: str | None) -> set[str]:
 
 
 def sections_of(text: str | None) -> list[str]:
-    """The whole text in parts of about ``SECTION`` characters, cut at white space."""
+    """The whole text in equal parts of at most about ``SECTION`` characters, cut at white space."""
     text = text or ""
+    count = max(1, -(-len(text) // SECTION))
     parts, start = [], 0
-    while len(text) - start > 1.5 * SECTION and (gap := SPACE.search(text, start + SECTION)):
+    for number in range(1, count):
+        gap = SPACE.search(text, max(start + 1, number * len(text) // count))
+        if not gap:
+            break
         parts.append(text[start : gap.start()])
         start = gap.start()
     return [*parts, text[start:]]
@@ -113,7 +118,7 @@ class Landmarks:
         words = [marked(word) for word in words]
         alphabet = sorted(set("".join(words)))
         # Letters outside the landmarks share number 0, which no landmark subsequence has.
-        self._letter = np.zeros(0x110000, dtype=np.int32)
+        self._letter = np.zeros(0x110000, dtype=np.int64)
         self._letter[[ord(letter) for letter in alphabet]] = np.arange(1, len(alphabet) + 1)
         self._base = len(alphabet) + 1
         number, code, weight = subsequences(words)
@@ -121,10 +126,19 @@ class Landmarks:
         self._weights = np.zeros((len(codes), len(words)), dtype=np.float32)
         self._weights[column, number] = weight / norms(words)[number]
         parts = [self._letter[codes >> shift & 0x1FFFFF] for shift in (42, 21, 0)]
-        self._row = np.full(self._base**3, -1, dtype=np.int32)
-        self._row[(parts[0] * self._base + parts[1]) * self._base + parts[2]] = np.arange(len(codes))
+        # Ascending, as letters are numbered in order.
+        self._codes = (parts[0] * self._base + parts[1]) * self._base + parts[2]
+        self._used = np.zeros(SLOTS, dtype=bool)
+        self._used[self._codes % SLOTS] = True
         self._near: dict[str, np.ndarray | None] = {}
 
+    @cached_property
+    def correction(self) -> np.ndarray:
+        """Nyström's correction: the square root of the inverse kernel among the landmarks."""
+        kernel = self.likeness([marked(word) for word in self.words]).astype(np.float64) ** POWER
+        values, vectors = np.linalg.eigh(kernel)
+        return vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T
+
     def likeness(self, words: list[str]) -> np.ndarray:
         """Kernel values of marked words; those surely under ``FAINT`` may be given as 0."""
         size = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
@@ -137,10 +151,12 @@ class Landmarks:
             if end <= 0:
                 continue
             code = (letter[:end] * self._base + letter[middle : end + middle]) * self._base + letter[last:]
-            row = self._row[code]
-            hit = np.flatnonzero(row >= 0)
+            hit = np.flatnonzero(self._used[code & (SLOTS - 1)])
             hit = hit[owner[hit] == owner[hit + last]]
-            shared.append((owner[hit], row[hit], np.full(len(hit), DECAY ** (last + 1), dtype=np.float32)))
+            row = np.searchsorted(self._codes, code[hit])
+            same = self._codes[np.minimum(row, len(self._codes) - 1)] == code[hit]
+            hit, row = hit[same], row[same]
+            shared.append((owner[hit], row, np.full(len(hit), DECAY ** (last + 1), dtype=np.float32)))
         out = np.zeros((len(words), len(self.words)), dtype=np.float32)
         if not shared:
             return out
@@ -160,22 +176,37 @@ class Landmarks:
             out[near] /= norms([words[at] for at in near])[:, None]
         return out
 
-    def describe(self, texts: Texts) -> np.ndarray:
-        """How much of each text's vocabulary is like each landmark.
+    def describe(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All passages of the texts, and the number of the first one of each text.
 
-        This averages a power of the likeness over the distinct words, which counts close
-        words fully and chance resemblance hardly, and takes the square root.
+        A passage is the average of its distinct words in the kernel's space, where a power of
+        the likeness counts close words fully and chance resemblance hardly. Each coordinate
+        then becomes its square root, sign kept, so that one insult among many words still shows.
         """
-        found = [words_of(text) for text in texts]
+        parts = [sections_of(text) for text in texts]
+        found = [words_of(section) for sections in parts for section in sections]
         if len(self._near) > MEMO_SIZE:
             self._near.clear()
         self._compare(set().union(*found).difference(self._near))
-        out = np.zeros((len(texts), len(self.words)), dtype=np.float32)
+        likeness = np.zeros((len(found), len(self.words)))
         for at, words in enumerate(found):
             near = [like for like in map(self._near.get, words) if like is not None]
             if near:
-                out[at] = np.sqrt(np.sum(near, axis=0) / len(words))
-        return out
+                likeness[at] = np.sum(near, axis=0)
+        size = np.fromiter(map(len, found), dtype=np.float64, count=len(found))
+        # Every section joins the next one of its text; the last has none, and stands alone only
+        # where it is the whole text.
+        count = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+        ends = np.cumsum(count)
+        joined = np.ones(len(found), dtype=bool)
+        joined[ends - 1] = False
+        first = np.flatnonzero(joined)
+        likeness[first] += likeness[first + 1]
+        size[first] += size[first + 1]
+        joined[ends[count == 1] - 1] = True
+        mean = likeness[joined] / np.maximum(size[joined], 1)[:, None] @ self.correction
+        passages = np.maximum(count - 1, 1)
+        return np.sign(mean) * np.sqrt(np.abs(mean)), np.cumsum(passages) - passages
 
     def _compare(self, words: set[str]) -> None:
         pieces: dict[str, list[str]] = {}
@@ -199,16 +230,22 @@ class Landmarks:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Landmarks, the margin's weights (the last one constant), and its calibration."""
+    """Landmarks, the margin's weights (the last one constant), and its calibration.
+
+    ``many`` is the part of the calibration that goes with the logarithm of a text's passages.
+    """
 
     landmarks: list[str]
     weights: np.ndarray
     slope: float
     offset: float
+    many: float = 0.0
 
-    def scores(self, likeness: np.ndarray) -> np.ndarray:
-        margin = likeness @ self.weights[:-1] + self.weights[-1]
-        return 0.5 * (1 + np.tanh(0.5 * (self.slope * margin + self.offset)))
+    def scores(self, passages: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Scores of texts from their passages, by the highest margin."""
+        margin = np.maximum.reduceat(passages @ self.weights[:-1] + self.weights[-1], first)
+        count = np.diff(np.append(first, len(passages)))
+        return 0.5 * (1 + np.tanh(0.5 * (self.slope * margin + self.many * np.log(count) + self.offset)))
 
 
 def fit_margin(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 50) -> np.ndarray:
@@ -232,17 +269,17 @@ def fit_margin(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int =
     return w
 
 
-def calibrate(margin: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from margins to probabilities (Platt scaling)."""
-    x = np.stack([margin, np.ones(len(margin))], axis=1)
+def calibrate(margin: np.ndarray, count: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float, float]:
+    """Slope, offset and weight of the passages' number for probabilities (Platt scaling)."""
+    x = np.stack([margin, np.ones(len(margin)), np.log(count)], axis=1)
     positive, negative = (y > 0).sum(), (y <= 0).sum()
     target = np.where(y > 0, (positive + 1) / (positive + 2), 1 / (negative + 2))
-    w = np.zeros(2)
+    w = np.zeros(3)
     for _ in range(steps):
         p = 0.5 * (1 + np.tanh(0.5 * (x @ w)))
-        bend = (x * (p * (1 - p))[:, None]).T @ x / len(y) + 1e-4 * np.eye(2)
+        bend = (x * (p * (1 - p))[:, None]).T @ x / len(y) + 1e-4 * np.eye(3)
         w = w - np.linalg.solve(bend, x.T @ (p - target) / len(y) + 1e-4 * w)
-    return float(w[0]), float(w[1])
+    return float(w[0]), float(w[1]), float(w[2])
 
 
 def choose_landmarks(sample: DataFrame, count: int = LANDMARKS) -> list[str]:
@@ -299,44 +336,47 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = S
     sample = scratch.keep(labelled_sample(documents, labels.where(~held_out_ids()), "toxic", sample_rows), "sample")
     landmarks = choose_landmarks(sample)
 
-    def start():
-        near = Landmarks(landmarks)
-        return lambda texts: [[row.tobytes() for row in near.describe(texts)]]
+    def most_toxic(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's passage with the highest margin, how many it has, and its label."""
 
-    rows = add_text_columns(sample, "likeness binary", start).select("likeness", "label").collect() if landmarks else []
-    scratch.drop(sample)
-    y = np.array([row.label for row in rows])
-    if len(np.unique(y)) < 2:
+        def start():
+            near = Landmarks(landmarks)
+
+            def pick(texts: Texts):
+                passages, first = near.describe(texts)
+                groups = np.split(np.arange(len(passages)), first[1:])
+                best = [group[np.argmax(passages[group] @ weights)] for group in groups]
+                return [[passages[at].tobytes() for at in best], list(map(len, groups))]
+
+            return pick
+
+        picked = add_text_columns(sample, "passage binary, passages long", start).select("passage", "passages", "label")
+        rows = picked.collect()
+        x = np.array([np.frombuffer(row.passage) for row in rows])
+        return x, np.array([row.passages for row in rows]), np.array([row.label for row in rows])
+
+    if not landmarks:
+        scratch.drop(sample)
         return ToxicityModel([], np.zeros(1), 0.0, -50.0)
-    x = np.array([np.frombuffer(row.likeness, dtype=np.float32) for row in rows]).astype(np.float64)
-    # Nyström's correction: the square root of the inverse kernel among the landmarks.
-    values, vectors = np.linalg.eigh(Landmarks(landmarks).likeness([marked(word) for word in landmarks]).astype(np.float64) ** POWER)
-    correction = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T
-    w = fit_margin(x @ correction, y)
-    weights = np.append(correction @ w[:-1], w[-1])
-    return ToxicityModel(landmarks, weights, *calibrate(x @ weights[:-1] + weights[-1], y))
+    # To learn from, the passage that is most like the landmarks stands for a text.
+    x, _, y = most_toxic(np.ones(len(landmarks)))
+    weights = fit_margin(x, y)
+    x, count, y = most_toxic(weights[:-1])
+    scratch.drop(sample)
+    return ToxicityModel(landmarks, weights, *calibrate(x @ weights[:-1] + weights[-1], count, y))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1, higher is likelier toxic) and ``predicted`` (0 or 1).
 
-    A long text gets the score of its most toxic section, less ``SECTION_LOSS``, if that is
-    higher. Every row stays. NULL and empty texts hold no word and get the lowest evidence.
-    Columns that already have one of the two names are replaced.
+    Texts of all lengths are scored alike, by their most toxic passage. Every row stays. NULL
+    and empty texts hold no word and get the lowest evidence. Columns that already have one of
+    the two names are replaced.
     """
 
     def start():
         near = Landmarks(model.landmarks)
-
-        def score(texts: Texts):
-            scores = model.scores(near.describe(texts))
-            for at, text in enumerate(texts):
-                sections = sections_of(text)
-                if len(sections) > 1:
-                    scores[at] = max(scores[at], model.scores(near.describe(sections)).max() - SECTION_LOSS)
-            return [scores]
-
-        return score
+        return lambda texts: [model.scores(*near.describe(texts))]
 
     return add_text_columns(documents, "score double", start, text).withColumn(
         "predicted", (F.col("score") >= TOXIC_FROM).cast("int")
