@@ -26,7 +26,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# Rows the costs and selectivities are estimated on.
+# Rows, on average, that the costs and selectivities are estimated on.
 SAMPLE_ROWS = 1000
 
 
@@ -137,7 +137,11 @@ RULES = (
 def measure_rules(
     documents: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS
 ) -> dict[str, tuple[float, float]]:
-    """Seconds a document and share rejected of each rule, on a sample of the documents."""
+    """Seconds a document and share rejected of each rule, on a sample of the documents.
+
+    The sample is drawn from all parts of the table and tried where its rows are; only the
+    sums travel.
+    """
 
     def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +159,7 @@ def measure_rules(
 
     tried = (
         documents.select(text)
-        .limit(sample_rows)
+        .sample(min(1.0, sample_rows / max(1, documents.count())), seed=1)
         .mapInArrow(trial, "rule string, seconds double, rejected long, docs long")
         .groupBy("rule")
         .sum("seconds", "rejected", "docs")
