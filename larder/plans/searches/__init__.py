@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.payload import event_kind, field_whole_number, parse
+from larder.operators.ranking import top_n_per_group
 from larder.operators.sequence import next_in_order, time_bucket
 from larder.plans import plain_sql
 from larder.plans.clickstream import search_phrase, searches
@@ -14,15 +15,24 @@ from larder.sources import load
 
 # A word: letters, combining marks and decimal digits.
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
+# Steps in which the recipes of a word are filed, from its weakest to its strongest match.
+LEVELS = 16
+# Totals this far apart may still be equal once rounded to four decimals.
+ROUNDING = 2e-4
 
 
 def sql(name: str) -> str:
     return plain_sql(__name__, name)
 
 
+def all_words(text: Column) -> Column:
+    """The lower-cased words of a text, repeats included."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+
 def distinct_words(text: Column) -> Column:
     """The distinct lower-cased words of a text, in order."""
-    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))))
+    return F.array_sort(F.array_distinct(all_words(text)))
 
 
 def recipe_words(recipes: DataFrame) -> DataFrame:
@@ -77,6 +87,61 @@ def unmet_searches(events: DataFrame, recipes: DataFrame) -> DataFrame:
     return demand.join(answered(demand, recipe_words(recipes)), "words", "left_anti").select("phrase", "searches", "sessions")
 
 
+def word_matches(recipes: DataFrame) -> DataFrame:
+    """How well each recipe matches each word of its name, tags and description (BM25).
+
+    Rare words, words used often and short texts match better.
+    """
+    text = F.concat_ws(" ", "recipe_name", F.filter("tag_list", lambda tag: tag.isNotNull()), "description")
+    texts = recipes.select("recipe_id", all_words(text).alias("words")).withColumn("length", F.size("words"))
+    n_recipes, mean_length = texts.agg(F.count(F.lit(1)), F.avg("length")).first()
+    used = texts.select("recipe_id", "length", F.explode("words").alias("word")).groupBy("recipe_id", "length", "word").agg(
+        F.count(F.lit(1)).alias("times")
+    )
+    holders = used.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    rarity = F.log(1 + (n_recipes - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
+    # No text has a word if the mean is 0.
+    dampened = F.col("times") + 0.3 + 0.9 * F.col("length") / F.lit(mean_length or 1.0)
+    return used.join(holders, "word").select("recipe_id", "word", (rarity * 2.2 * F.col("times") / dampened).alias("match"))
+
+
+def best_matches(asked: DataFrame, matches: DataFrame, n: int) -> DataFrame:
+    """The ``n`` recipes that match each distinct word set in ``asked`` (``words``) best.
+
+    The n-th best match of any single word is a total that n recipes reach. A recipe that
+    reaches it too must have some word whose match, as a share of that word's best, is at least
+    the total as a share of all the words' best. So only the upper levels of each word's recipes
+    are looked at, and only the recipes found there are scored in full.
+    """
+    leading = top_n_per_group(matches, "word", F.desc("match"), n)
+    limits = leading.groupBy("word").agg(
+        F.max("match").alias("best"), F.coalesce(F.max(F.when(F.col("rank") == n, F.col("match"))), F.lit(0.0)).alias("nth")
+    )
+    needed = F.greatest(F.lit(0.0), (F.max("nth") - ROUNDING) / F.sum("best"))
+    known = asked.select("words", F.explode("words").alias("word")).join(limits, "word")
+    lowest = known.groupBy("words").agg(F.floor(LEVELS * needed).alias("lowest"))
+    entries = lowest.select(
+        "words", F.explode("words").alias("word"), F.sequence("lowest", F.lit(LEVELS).cast("bigint")).alias("levels")
+    ).select("words", "word", F.explode("levels").alias("level"))
+    filed = matches.join(limits, "word").select("recipe_id", "word", F.floor(LEVELS * F.col("match") / F.col("best")).alias("level"))
+    found = entries.join(filed, ["word", "level"]).select("words", "recipe_id").distinct()
+    by_recipe = matches.groupBy("recipe_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "match"))).alias("held"))
+    total = F.aggregate("words", F.lit(0.0), lambda so_far, word: so_far + F.coalesce(F.col("held")[word], F.lit(0.0)))
+    scored = found.join(by_recipe, "recipe_id").select("words", "recipe_id", F.round(total, 4).alias("score"))
+    return top_n_per_group(scored, "words", [F.desc("score"), F.col("recipe_id")], n)
+
+
+def search_results(events: DataFrame, recipes: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` best matching recipes for every phrase that visitors search for.
+
+    Phrases of the same words share their results. Phrases that no recipe matches have no row.
+    """
+    phrases = stored(searches(events).select("phrase").distinct().withColumn("words", distinct_words(F.col("phrase"))))
+    asked = phrases.where(F.size("words") > 0).select("words").distinct()
+    found = best_matches(asked, stored(word_matches(recipes)), n)
+    return phrases.join(found, "words").select("phrase", "rank", "recipe_id", "score")
+
+
 def search_outcomes(events: DataFrame, bucket_unit: str = "minute") -> DataFrame:
     """Per phrase: searches, how many lead to a recipe view, and the recipe they lead to most.
 
@@ -123,5 +188,9 @@ def run_unmet_searches(spark: SparkSession, base: str) -> DataFrame:
     return unmet_searches(load(spark, base, "website_activity"), load(spark, base, "recipe"))
 
 
+def run_search_results(spark: SparkSession, base: str) -> DataFrame:
+    return search_results(load(spark, base, "website_activity"), load(spark, base, "recipe"))
+
+
 def run_search_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return search_outcomes(load(spark, base, "website_activity"))

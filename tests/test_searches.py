@@ -2,6 +2,8 @@
 
 import collections
 import datetime as dt
+import math
+import random
 
 import pytest
 import regex
@@ -40,6 +42,56 @@ def test_answers_need_every_word_whatever_the_order(spark):
     assert got == {" ".join(sorted(set(t.split()))) for t in asked if any(set(t.split()) <= set(h.split()) for h in held)}
 
 
+def plain_results(phrases, texts, n=5):
+    """Phrase and rank -> (recipe, score), by scoring every recipe for every phrase."""
+    mean = sum(map(len, texts.values())) / max(1, len(texts))
+    counts = {recipe: collections.Counter(text) for recipe, text in texts.items()}
+    holders = collections.Counter(word for count in counts.values() for word in count)
+    rarity = {word: math.log(1 + (len(texts) - d + 0.5) / (d + 0.5)) for word, d in holders.items()}
+    index = collections.defaultdict(dict)
+    for recipe, count in counts.items():
+        for word, times in count.items():
+            index[word][recipe] = rarity[word] * 2.2 * times / (times + 0.3 + 0.9 * len(texts[recipe]) / mean)
+    results = {}
+    for phrase in phrases:
+        total = collections.Counter()
+        for word in sorted(words(phrase)):
+            total.update(index.get(word, {}))
+        best = sorted((-round(score, 4), recipe) for recipe, score in total.items())[:n]
+        results |= {(phrase, rank): (recipe, -score) for rank, (score, recipe) in enumerate(best, 1)}
+    return results
+
+
+def same_results(rows, want):
+    got = {(r.phrase, r.rank): (r.recipe_id, r.score) for r in rows}
+    assert len(rows) == len(got) and got.keys() == want.keys()
+    assert all(got[key][0] == want[key][0] and abs(got[key][1] - want[key][1]) < 1e-9 for key in want)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_search_results_equal_scoring_every_recipe(spark, request, which):
+    base = request.getfixturevalue(which)
+    texts = {}
+    for r in load(spark, base, "recipe").collect():
+        parts = [r.recipe_name, *(r.tag_list or []), r.description]
+        texts[r.recipe_id] = WORD.findall(" ".join(part for part in parts if part is not None).lower())
+    phrases = {r.phrase for r in clickstream.searches(load(spark, base, "website_activity")).select("phrase").distinct().collect()}
+    same_results(searches.run_search_results(spark, base).collect(), plain_results(phrases, texts))
+
+
+def test_best_matches_among_common_and_rare_words(spark):
+    pick = random.Random(4)
+    made_up = "a b c d e f g h i j k l".split()
+    texts = {i: pick.choices(made_up, [2.0**-k for k in range(12)], k=pick.randint(0, 30)) for i in range(600)}
+    table = [(i, " ".join(text), None, None) for i, text in texts.items()]
+    recipes = spark.createDataFrame(table, "recipe_id long, recipe_name string, tag_list array<string>, description string")
+    phrases = {" ".join(sorted(pick.sample([*made_up, "unknown"], pick.randint(1, 6)))) for _ in range(150)}
+    asked = spark.createDataFrame([(phrase.split(),) for phrase in phrases], "words array<string>")
+    found = searches.best_matches(asked, searches.word_matches(recipes), 5)
+    same_results(found.selectExpr("concat_ws(' ', words) phrase", "rank", "recipe_id", "score").collect(), plain_results(phrases, texts))
+    assert searches.best_matches(asked, searches.word_matches(recipes.limit(0)), 5).count() == 0
+
+
 def plain_outcomes(steps):
     """``steps``: (session, time, id, phrase or None, recipe or None, is search)."""
     counts = collections.defaultdict(list)
