@@ -15,10 +15,6 @@ from larder.sources import load
 
 # A word: letters, combining marks and decimal digits.
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
-# Steps in which the recipes of a word are filed, from its weakest to its strongest match.
-LEVELS = 16
-# Totals this far apart may still be equal once rounded to four decimals.
-ROUNDING = 2e-4
 
 
 def sql(name: str) -> str:
@@ -108,27 +104,18 @@ def word_matches(recipes: DataFrame) -> DataFrame:
 def best_matches(asked: DataFrame, matches: DataFrame, n: int) -> DataFrame:
     """The ``n`` recipes that match each distinct word set in ``asked`` (``words``) best.
 
-    The n-th best match of any single word is a total that n recipes reach. A recipe that
-    reaches it too must have some word whose match, as a share of that word's best, is at least
-    the total as a share of all the words' best. So only the upper levels of each word's recipes
-    are looked at, and only the recipes found there are scored in full.
+    Word sets and recipes meet by their words only, as short numbers, and are added up before
+    they are shuffled. The work grows with the recipes that share a word with each set.
     """
-    leading = top_n_per_group(matches, "word", F.desc("match"), n)
-    limits = leading.groupBy("word").agg(
-        F.max("match").alias("best"), F.coalesce(F.max(F.when(F.col("rank") == n, F.col("match"))), F.lit(0.0)).alias("nth")
+    sets = asked.select("words").distinct().withColumn("query", F.xxhash64("words"))
+    totals = (
+        sets.select("query", F.explode("words").alias("word"))
+        .join(matches, "word")
+        .groupBy("query", "recipe_id")
+        .agg(F.round(F.sum("match"), 4).alias("score"))
     )
-    needed = F.greatest(F.lit(0.0), (F.max("nth") - ROUNDING) / F.sum("best"))
-    known = asked.select("words", F.explode("words").alias("word")).join(limits, "word")
-    lowest = known.groupBy("words").agg(F.floor(LEVELS * needed).alias("lowest"))
-    entries = lowest.select(
-        "words", F.explode("words").alias("word"), F.sequence("lowest", F.lit(LEVELS).cast("bigint")).alias("levels")
-    ).select("words", "word", F.explode("levels").alias("level"))
-    filed = matches.join(limits, "word").select("recipe_id", "word", F.floor(LEVELS * F.col("match") / F.col("best")).alias("level"))
-    found = entries.join(filed, ["word", "level"]).select("words", "recipe_id").distinct()
-    by_recipe = matches.groupBy("recipe_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "match"))).alias("held"))
-    total = F.aggregate("words", F.lit(0.0), lambda so_far, word: so_far + F.coalesce(F.col("held")[word], F.lit(0.0)))
-    scored = found.join(by_recipe, "recipe_id").select("words", "recipe_id", F.round(total, 4).alias("score"))
-    return top_n_per_group(scored, "words", [F.desc("score"), F.col("recipe_id")], n)
+    best = top_n_per_group(totals, "query", [F.desc("score"), F.col("recipe_id")], n)
+    return best.join(sets, "query").select("words", "rank", "recipe_id", "score")
 
 
 def search_results(events: DataFrame, recipes: DataFrame, n: int = 5) -> DataFrame:
