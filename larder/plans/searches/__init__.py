@@ -108,8 +108,11 @@ def best_matches(asked: DataFrame, matches: DataFrame, n: int) -> DataFrame:
     they are shuffled. The work grows with the recipes that share a word with each set.
     """
     sets = asked.select("words").distinct().withColumn("query", F.xxhash64("words"))
+    # The word sets are small, what they meet is not: a fixed number keeps them spread out.
+    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     totals = (
-        sets.select("query", F.explode("words").alias("word"))
+        sets.repartition(tasks, "query")
+        .select("query", F.explode("words").alias("word"))
         .join(matches, "word")
         .groupBy("query", "recipe_id")
         .agg(F.round(F.sum("match"), 4).alias("score"))
