@@ -21,7 +21,7 @@ import math
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.geo import haversine_m, meters_to_miles, unit_xyz
@@ -30,11 +30,13 @@ from larder.operators.ranking import top_n_per_group
 from larder.operators.sequence import number_within
 from larder.plans.clickstream import kinds
 from larder.plans.places import geocode_addresses
-from larder.session import ensure_checkpoint_root
+from larder.session import ensure_checkpoint_root, stored
 from larder.sources import load
 
 
 ID_BUCKETS = 4096
+# Recipes of one tag set that are paired with others in one go.
+RECIPES_PER_BLOCK = 1000
 
 
 def compact_ids(ids: DataFrame, column: str, index: str) -> DataFrame:
@@ -161,6 +163,28 @@ def tag_sets(recipes: DataFrame) -> DataFrame:
     return tags.groupBy("recipe_id").agg(F.array_sort(F.collect_set("t")).alias("tags"))
 
 
+def min_hash(labels: str, seed: int) -> Column:
+    """The smallest hash of a label under hash function number ``seed``."""
+    return F.array_min(F.transform(labels, lambda label: F.xxhash64(F.lit(seed), label)))
+
+
+def _similar_sets(sets: DataFrame, threshold: float, bands: int, rows_per_band: int) -> DataFrame:
+    """Pairs of tag sets that share a band and are similar enough, each pair once and a set with itself."""
+    hashes = [min_hash("tags", seed) for seed in range(bands * rows_per_band)]
+    buckets = [F.xxhash64(F.lit(b), *hashes[b * rows_per_band : (b + 1) * rows_per_band]) for b in range(bands)]
+    keyed = sets.select("set_id", "tags", "blocks", F.explode(F.array(*buckets)).alias("bucket"))
+    a, b = (keyed.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in sets.columns)) for side in "ab")
+    shared = F.size(F.array_intersect("a_tags", "b_tags"))
+    jaccard = shared / (F.size("a_tags") + F.size("b_tags") - shared)
+    return (
+        a.join(b, "bucket")
+        .where(F.col("a_set_id") <= F.col("b_set_id"))
+        .select("a_set_id", "a_blocks", "b_set_id", "b_blocks", jaccard.alias("approx_similarity"))
+        .where(F.col("approx_similarity") >= threshold)
+        .distinct()
+    )
+
+
 def approx_similar_recipes(
     recipes: DataFrame, threshold: float = 0.5, bands: int = 16, rows_per_band: int = 6
 ) -> DataFrame:
@@ -174,40 +198,32 @@ def approx_similar_recipes(
     hashes for only ``1 / size**6`` of the sets carrying it, so no bucket gathers a large
     share of unrelated recipes.
     """
-    sets = tag_sets(recipes)
-    distinct_sets = sets.select("tags").distinct().withColumn("set_id", F.xxhash64("tags"))
-    hashes = [
-        F.array_min(F.transform("tags", lambda t, j=j: F.xxhash64(F.lit(j), t))) for j in range(bands * rows_per_band)
-    ]
-    band_keys = F.array(
-        *[
-            F.struct(
-                F.lit(b).alias("band"),
-                F.xxhash64(*hashes[b * rows_per_band : (b + 1) * rows_per_band]).alias("bucket"),
-            )
-            for b in range(bands)
-        ]
+    sets = tag_sets(recipes).withColumn("set_id", F.xxhash64("tags"))
+    blocks = F.ceil(F.count(F.lit(1)) / RECIPES_PER_BLOCK).cast("int").alias("blocks")
+    distinct_sets = stored(sets.groupBy("set_id").agg(F.first("tags").alias("tags"), blocks))
+    similar_sets = _similar_sets(distinct_sets, threshold, bands, rows_per_band)
+    # A set's recipes travel in blocks, and pairs of recipes are only made from two blocks in place.
+    block = F.pmod(F.xxhash64("recipe_id"), "blocks").cast("int").alias("block")
+    holders = (
+        sets.select("recipe_id", "set_id")
+        .join(distinct_sets.select("set_id", "blocks"), "set_id")
+        .groupBy("set_id", block)
+        .agg(F.collect_list("recipe_id").alias("holders"))
     )
-    keyed = distinct_sets.select("set_id", "tags", F.explode(band_keys).alias("k")).select(
-        "set_id", "tags", "k.band", "k.bucket"
-    )
-    a = keyed.select(F.col("set_id").alias("a_id"), F.col("tags").alias("a_tags"), "band", "bucket")
-    b = keyed.select(F.col("set_id").alias("b_id"), F.col("tags").alias("b_tags"), "band", "bucket")
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("a_id") <= F.col("b_id")).select(
-        "a_id", "b_id", "a_tags", "b_tags"
-    ).dropDuplicates(["a_id", "b_id"])
-    jaccard = F.size(F.array_intersect("a_tags", "b_tags")) / F.size(F.array_union("a_tags", "b_tags"))
-    similar_sets = candidates.withColumn("approx_similarity", jaccard.cast("double")).where(
-        F.col("approx_similarity") >= threshold
-    )
-    members = sets.join(distinct_sets.select("tags", "set_id"), "tags").select("recipe_id", "set_id")
+    a, b = (holders.select(*(F.col(c).alias(f"{side}_{c}") for c in holders.columns)) for side in "ab")
     pairs = (
-        similar_sets.join(members.select(F.col("set_id").alias("a_id"), F.col("recipe_id").alias("ra")), "a_id")
-        .join(members.select(F.col("set_id").alias("b_id"), F.col("recipe_id").alias("rb")), "b_id")
+        similar_sets.withColumn("a_block", F.explode(F.sequence(F.lit(0), F.col("a_blocks") - 1)))
+        .withColumn("b_block", F.explode(F.sequence(F.lit(0), F.col("b_blocks") - 1)))
+        .join(a, ["a_set_id", "a_block"])
+        .join(b, ["b_set_id", "b_block"])
+        .select("a_set_id", "b_set_id", "approx_similarity", "b_holders", F.explode("a_holders").alias("ra"))
+        .select("a_set_id", "b_set_id", "approx_similarity", "ra", F.explode("b_holders").alias("rb"))
     )
-    return pairs.select(
+    # Recipes of one set meet in both orders, recipes of two sets only once.
+    once = (F.col("a_set_id") != F.col("b_set_id")) | (F.col("ra") < F.col("rb"))
+    return pairs.where(once).select(
         F.least("ra", "rb").alias("recipe_a"), F.greatest("ra", "rb").alias("recipe_b"), "approx_similarity"
-    ).where(F.col("recipe_a") < F.col("recipe_b")).dropDuplicates(["recipe_a", "recipe_b"])
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -23,6 +23,21 @@ def test_similar_recipes_meet_recall_and_precision(spark, sf01):
     assert sum(k in got for k in strong) >= 0.9 * len(strong)
 
 
+def test_min_hashes_with_different_seeds_differ(spark):
+    sets = spark.range(200).selectExpr("transform(sequence(1, 6), n -> concat('t', id * 7 + n)) AS tags")
+    hashes = sets.select(*(models.min_hash("tags", seed).alias(str(seed)) for seed in range(4))).collect()
+    assert all(len(set(row)) == 4 for row in hashes)
+
+
+def test_recipes_that_share_a_tag_set_are_paired_once(spark, monkeypatch):
+    monkeypatch.setattr(models, "RECIPES_PER_BLOCK", 4)
+    rows = [(i, ["Soup ", "vegan"]) for i in range(30)] + [(30 + i, ["fish", None, ""]) for i in range(3)] + [(40, None)]
+    recipes = spark.createDataFrame(rows, "recipe_id long, tag_list array<string>")
+    got = [tuple(r) for r in models.approx_similar_recipes(recipes).collect()]
+    want = [(a, b, 1.0) for group in (range(30), range(30, 33)) for a, b in itertools.combinations(group, 2)]
+    assert sorted(got) == want
+
+
 def test_tag_affinity_recovers_held_out_tags(spark):
     # made-up answers: two taste groups, each customer names two of their group's three tags
     rows = []
