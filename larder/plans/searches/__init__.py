@@ -15,6 +15,9 @@ from larder.sources import load
 
 # A word: letters, combining marks and decimal digits.
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
+# Longest word sets whose subsets are looked up: of a search, and of a recipe's words that are searched for.
+MOST_ASKED = 14
+MOST_HELD = 10
 
 
 def sql(name: str) -> str:
@@ -101,22 +104,63 @@ def word_matches(recipes: DataFrame) -> DataFrame:
     return used.join(holders, "word").select("recipe_id", "word", (rarity * 2.2 * F.col("times") / dampened).alias("match"))
 
 
-def best_matches(asked: DataFrame, matches: DataFrame, n: int) -> DataFrame:
-    """The ``n`` recipes that match each distinct word set in ``asked`` (``words``) best.
-
-    Word sets and recipes meet by their words only, as short numbers, and are added up before
-    they are shuffled. The work grows with the recipes that share a word with each set.
-    """
-    sets = asked.select("words").distinct().withColumn("query", F.xxhash64("words"))
+def _added_up(sets: DataFrame, held: DataFrame) -> DataFrame:
+    """The score of every recipe for every word set (``query``) it shares a word with."""
     # The word sets are small, what they meet is not: a fixed number keeps them spread out.
-    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    totals = (
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
         sets.repartition(tasks, "query")
         .select("query", F.explode("words").alias("word"))
-        .join(matches, "word")
+        .join(held.select("recipe_id", F.inline("held")), "word")
         .groupBy("query", "recipe_id")
         .agg(F.round(F.sum("match"), 4).alias("score"))
     )
+
+
+def _looked_up(sets: DataFrame, held: DataFrame, n: int) -> DataFrame:
+    """Scores that hold each word set's ``n`` best recipes, from the best of every subset of words.
+
+    A recipe that shares exactly the words S with a set is among the best recipes for S, or
+    enough better ones have S too. Other recipes can come with a lower score than they have.
+    """
+    part = "filter(held, (x, at) -> getbit(mask, at) = 1)"
+    scored = held.select(
+        "recipe_id", F.explode(F.expr(f"transform(sequence(1, shiftleft(1, size(held)) - 1), mask -> {part})")).alias("part")
+    ).select(
+        "recipe_id",
+        F.xxhash64("part.word").alias("subset"),
+        F.round(F.aggregate("part.match", F.lit(0.0), lambda total, match: total + match), 4).alias("score"),
+    )
+    best = top_n_per_group(scored, "subset", [F.desc("score"), F.col("recipe_id")], n, "_at").groupBy("subset").agg(
+        F.collect_list(F.struct("recipe_id", "score")).alias("best")
+    )
+    # No recipe has more of the words than this, so larger subsets need no look.
+    most = held.agg(F.max(F.size("held"))).first()[0] or 0
+    masks = f"filter(sequence(1, shiftleft(1, size(words)) - 1), mask -> bit_count(mask) <= {most})"
+    subsets = F.expr(f"transform({masks}, mask -> xxhash64(filter(words, (word, at) -> getbit(mask, at) = 1)))")
+    met = sets.select("query", F.explode(subsets).alias("subset")).join(best, "subset").select("query", "best")
+    # The short lists travel whole, and are only spread out where all those of a word set are together.
+    spread = met.repartition("query").select("query", F.inline("best"))
+    return spread.groupBy("query", "recipe_id").agg(F.max("score").alias("score"))
+
+
+def best_matches(asked: DataFrame, matches: DataFrame, n: int) -> DataFrame:
+    """The ``n`` recipes that match each distinct word set in ``asked`` (``words``) best.
+
+    The best recipes are listed for every set of words that a recipe has and looked up for
+    every subset of an asked set, so the work grows with recipes and word sets, not with their
+    product. Only the long ones on either side are added up word by word.
+    """
+    sets = stored(asked.select("words").distinct().withColumn("query", F.xxhash64("words")))
+    words = sets.select(F.explode("words").alias("word")).distinct()
+    per_word = matches.join(words, "word").groupBy("recipe_id", "word").agg(F.sum("match").alias("match"))
+    held = stored(per_word.groupBy("recipe_id").agg(F.array_sort(F.collect_list(F.struct("word", "match"))).alias("held")))
+    few_asked, few_held = F.size("words") <= MOST_ASKED, F.size("held") <= MOST_HELD
+    totals = (
+        _looked_up(sets.where(few_asked), held.where(few_held), n)
+        .unionByName(_added_up(sets.where(few_asked), held.where(~few_held)))
+        .unionByName(_added_up(sets.where(~few_asked), held))
+    )
     best = top_n_per_group(totals, "query", [F.desc("score"), F.col("recipe_id")], n)
     return best.join(sets, "query").select("words", "rank", "recipe_id", "score")
 
