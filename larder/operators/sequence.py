@@ -128,21 +128,23 @@ def next_in_order(
 
 
 def split_on_gaps(
-    df: DataFrame, group: str | Sequence[str], ts: str, gap_seconds: int, bucket: Column, out: str = "visit"
+    df: DataFrame, group: str | Sequence[str], ts: str, gap_seconds: int, bucket: Column, out: str = "visit", end: str | None = None
 ) -> DataFrame:
     """Number runs of rows separated by more than ``gap_seconds`` of silence, 1, 2, ... per group.
 
     A row starts a new run when the time since the previous row of its group (in ``ts``
-    order) exceeds the gap; equal timestamps never split.
+    order) exceeds the gap; equal timestamps never split. Rows that last from ``ts`` to ``end``
+    are silent from their end on; they must not overlap.
     """
+    end = end or ts
     g = _cols(group)
     b, keys = _keyed(df, g, bucket)
     order_b = Window.partitionBy(*keys).orderBy("_bucket")
-    per_bucket = b.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_bmax"))
+    per_bucket = b.groupBy(*keys, "_bucket").agg(F.max(end).alias("_bmax"))
     prev_max = per_bucket.select(*keys, "_bucket", F.lag("_bmax").over(order_b).alias("_prev_bucket_max"))
     j = b.join(prev_max, [*keys, "_bucket"])
     inside = Window.partitionBy(*keys, "_bucket").orderBy(ts)
-    prev = F.coalesce(F.lag(ts).over(inside), F.col("_prev_bucket_max"))
+    prev = F.coalesce(F.lag(end).over(inside), F.col("_prev_bucket_max"))
     gap = F.col(ts).cast("timestamp_ntz") - prev.cast("timestamp_ntz")
     longest = F.expr(f"INTERVAL '{gap_seconds}' SECOND")
     starts = j.withColumn("_start", F.when(prev.isNull() | (gap > longest), 1).otherwise(0))

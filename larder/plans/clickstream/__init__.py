@@ -32,7 +32,7 @@ from larder.functions.payload import (
     parse,
 )
 from larder.functions.text import normalise_phrase
-from larder.functions.timing import mean_1dp, seconds_between
+from larder.functions.timing import epoch_seconds, mean_1dp, seconds_between
 from larder.operators.ranking import top_k, top_n_per_group
 from larder.operators.sequence import (
     id_bucket,
@@ -43,6 +43,7 @@ from larder.operators.sequence import (
     time_bucket,
 )
 from larder.plans import plain_sql
+from larder.session import stored
 from larder.sources import default_table_root, load, publish_and_read
 
 EVENT_COLUMNS = ["event_id", "session_id", "event_timestamp", "event_details"]
@@ -443,12 +444,24 @@ def recipe_view_paths(events: DataFrame, n: int = 20, bucket_unit: str = "minute
 
 def inactivity_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, bucket_unit: str = "minute") -> DataFrame:
     """Visits: runs of a session's events with no silence longer than the gap."""
-    d = dedupe_activity(events).where(F.col("session_id").isNotNull()).select("session_id", "event_timestamp")
-    split = split_on_gaps(d, "session_id", "event_timestamp", gap_seconds, time_bucket("event_timestamp", bucket_unit))
+    # Events between two multiples of the gap always belong together, so they are one piece.
+    # Copies of an event are identical: they meet in its piece, and one shuffle serves both steps.
+    at = F.col("event_timestamp")
+    piece = F.floor(epoch_seconds(at) / gap_seconds) if gap_seconds else at
+    keys = ["session_id", "piece", "untimed"]
+    pieces = (
+        events.where(F.col("session_id").isNotNull())
+        .select("session_id", "event_id", at, piece.alias("piece"), F.when(at.isNull(), F.col("event_id")).alias("untimed"))
+        .repartition(*keys)
+        .dropDuplicates([*keys, "event_id"])
+        .groupBy(*keys)
+        .agg(F.min(at).alias("visit_start"), F.max(at).alias("visit_end"), F.count(F.lit(1)).alias("events"))
+    )
+    split = split_on_gaps(
+        stored(pieces.drop("piece", "untimed")), "session_id", "visit_start", gap_seconds, time_bucket("visit_start", bucket_unit), end="visit_end"
+    )
     return split.groupBy("session_id", "visit").agg(
-        F.min("event_timestamp").alias("visit_start"),
-        F.max("event_timestamp").alias("visit_end"),
-        F.count(F.lit(1)).alias("events"),
+        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("events").alias("events")
     )
 
 
