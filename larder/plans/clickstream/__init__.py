@@ -180,9 +180,18 @@ def payload_fields(events: DataFrame) -> DataFrame:
 
     ``valid`` is true for JSON object text; all fields are NULL otherwise.
     """
-    d = dedupe_activity(events).withColumn("_valid", is_object_text("event_details"))
+    return parsed_fields(checked(dedupe_activity(events)))
+
+
+def checked(events: DataFrame) -> DataFrame:
+    """Events with ``_valid``: whether their payload is JSON object text."""
+    return events.withColumn("_valid", is_object_text("event_details"))
+
+
+def parsed_fields(events: DataFrame) -> DataFrame:
+    """The typed payload fields of ``checked`` events."""
     v = F.when(F.col("_valid"), parse("event_details"))
-    return d.withColumn("_v", v).select(
+    return events.withColumn("_v", v).select(
         "event_id",
         "session_id",
         "event_timestamp",
@@ -196,9 +205,13 @@ def payload_fields(events: DataFrame) -> DataFrame:
 
 def malformed_payloads(events: DataFrame) -> DataFrame:
     """De-duplicated events whose payload is missing or not a JSON object, with the reason."""
-    d = dedupe_activity(events)
-    reason = F.when(F.col("event_details").isNull(), "missing").when(~is_object_text("event_details"), "invalid")
-    return d.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
+    return rejected(checked(dedupe_activity(events)))
+
+
+def rejected(events: DataFrame) -> DataFrame:
+    """The ``checked`` events whose payload can't be used, with the reason."""
+    reason = F.when(F.col("event_details").isNull(), "missing").when(~F.col("_valid"), "invalid")
+    return events.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
 
 
 def kinds(events: DataFrame, *only: str) -> DataFrame:
@@ -289,8 +302,12 @@ def searches_before_first_view(events: DataFrame) -> DataFrame:
     single events are compared only within the minute of the view, so a session that holds
     much of the log spreads over its minutes.
     """
+    return _before_first_view(kinds(events))
+
+
+def _before_first_view(events: DataFrame) -> DataFrame:
     minute = F.coalesce(time_bucket("event_timestamp"), F.lit(-(1 << 62)))
-    k = kinds(events).where(F.col("session_id").isNotNull()).select(
+    k = events.where(F.col("session_id").isNotNull()).select(
         "session_id", minute.alias("minute"), F.struct("event_timestamp", "event_id").alias("at"), "kind"
     )
     counts = (F.count(F.lit(1)).alias("earlier"), F.count_if(F.col("kind") == "search").alias("searches"))
@@ -311,11 +328,15 @@ def searches_before_first_view(events: DataFrame) -> DataFrame:
 
 def session_metrics_corrected(events: DataFrame) -> DataFrame:
     """Sessions, mean session duration and mean searches before the first view, per session."""
-    durations = session_durations(events).agg(
+    # Copies of an event don't change when a session begins and ends.
+    spans = events.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.min("event_timestamp").alias("first_event"), F.max("event_timestamp").alias("last_event")
+    )
+    durations = spans.agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.sum(F.col("duration_seconds").cast("decimal(38,0)")).alias("_ds"),
+        F.sum(seconds_between("first_event", "last_event").cast("decimal(38,0)")).alias("_ds"),
     )
-    searches = searches_before_first_view(events).agg(
+    searches = _before_first_view(kinds(events, "search", "view_recipe")).agg(
         F.sum(F.col("searches_before").cast("decimal(38,0)")).alias("_ss"), F.count(F.lit(1)).alias("_sn")
     )
     return durations.crossJoin(searches).select(
