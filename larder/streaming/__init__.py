@@ -219,11 +219,10 @@ def start_payload_validation(events: DataFrame, out_dir: str, checkpoint: str, t
     """Route each new event once: bad payloads to ``quarantine``, parsed good ones to ``clean``."""
 
     def route(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        _write_version(clickstream.malformed_payloads(batch), f"{out_dir}/quarantine", epoch)
-        fields = clickstream.payload_fields(batch).where(F.col("valid"))
-        _write_version(fields, f"{out_dir}/clean", epoch)
-        batch.unpersist()
+        checked = clickstream.checked(batch).persist()
+        _write_version(clickstream.rejected(checked), f"{out_dir}/quarantine", epoch)
+        _write_version(clickstream.parsed_fields(checked.where("_valid")), f"{out_dir}/clean", epoch)
+        checked.unpersist()
 
     return _start(deduplicated(events), checkpoint, "append", route, trigger_once)
 
