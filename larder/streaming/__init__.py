@@ -272,14 +272,16 @@ def start_session_metrics(events: DataFrame, out_dir: str, checkpoint: str, trig
 
     def update(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        k = clickstream.kinds(batch).where(F.col("session_id").isNotNull())
+        # Kept, so that the batch is read and parsed once for both tables.
+        k = _kinds(batch.where(F.col("session_id").isNotNull())).select("event_id", "session_id", "event_timestamp", "kind").persist()
         fresh = k.select("session_id", F.col("event_timestamp").alias("first_event"), F.col("event_timestamp").alias("last_event"))
         spans = _with_previous(fresh, spans_dir, epoch).groupBy("session_id").agg(
             F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event")
         )
         _write_version(spans, spans_dir, epoch)
-        steps = k.where(F.col("kind").isin("search", "view_recipe")).drop("recipe_id")
+        steps = k.where(F.col("kind").isin("search", "view_recipe"))
         _write_version(_first_steps(_with_previous(steps, steps_dir, epoch)), steps_dir, epoch)
+        k.unpersist()
         _write_version(_metrics(read_snapshot(spark, spans_dir), read_snapshot(spark, steps_dir)), f"{out_dir}/result", epoch)
 
     return _start(deduplicated(events), checkpoint, "append", update, trigger_once)
