@@ -136,16 +136,14 @@ def tag_affinity_model(survey: DataFrame, tags: DataFrame, top: int = 5, rank: i
 
 def recipe_view_factors(events: DataFrame, recipes: DataFrame, rank: int = 8, seed: int = 7) -> DataFrame:
     """Latent factors per recipe learned from which recipes sessions view together."""
-    views = kinds(events).where(
-        (F.col("kind") == "view_recipe") & F.col("recipe_id").isNotNull() & F.col("session_id").isNotNull()
+    views = kinds(events, "view_recipe").where(
+        F.col("recipe_id").isNotNull() & F.col("session_id").isNotNull()
     ).join(recipes.select("recipe_id"), "recipe_id")
+    # Stored, so that the log is read and parsed once, not for every numbering.
+    views = stored(views.groupBy("session_id", "recipe_id").agg(F.count(F.lit(1)).cast("float").alias("r")))
     users = compact_ids(views, "session_id", "u")
     items = compact_ids(views, "recipe_id", "i")
-    ratings = (
-        views.groupBy("session_id", "recipe_id").agg(F.count(F.lit(1)).cast("float").alias("r"))
-        .join(users, "session_id")
-        .join(items, "recipe_id")
-    )
+    ratings = views.join(users, "session_id").join(items, "recipe_id")
     model = _fit_implicit(ratings, rank, seed)
     return model.itemFactors.select(F.col("id").alias("i"), "features").join(items, "i").select(
         "recipe_id", F.col("features").alias("factors")
