@@ -91,6 +91,36 @@ def test_gap_split_crosses_buckets(spark):
     assert visits == {0: 1, 1: 1, 99: 1, 2: 2, 3: 2, 4: 3}
 
 
+def test_rows_that_last_are_silent_from_their_end_on(spark):
+    pieces = spark.createDataFrame(
+        [("s", _t(0), _t(1500)), ("s", _t(3300), _t(3400)), ("s", _t(5201), _t(5201))], "id string, start timestamp_ntz, stop timestamp_ntz"
+    )
+    got = split_on_gaps(pieces, "id", "start", 1800, time_bucket("start"), end="stop")
+    assert sorted((r.start, r.visit) for r in got.collect()) == [(_t(0), 1), (_t(3300), 1), (_t(5201), 2)]
+
+
+@pytest.mark.parametrize("gap,visits", [(0, [2, 1, 1, 1]), (1, [3, 1, 1]), (600, [4, 1]), (1800, [5])])
+def test_visits_for_any_gap_count_copies_once(spark, gap, visits):
+    rows = [(i, "s", _t(at), "{}") for i, at in enumerate([599, 599, 600, 1199, 1800])] + [(2, "s", _t(600), "{}")]
+    got = clickstream.inactivity_sessions(_events(spark, rows), gap).orderBy("visit").collect()
+    assert [r.events for r in got] == visits and [r.visit for r in got] == list(range(1, len(visits) + 1))
+
+
+def test_escaped_event_names_are_still_counted(spark):
+    # made-up payloads: plain, escaped, in capitals, of another kind
+    texts = ['{"event":"view_recipe"}', '{"event":"view\\u005frecipe"}', '{"event":"VIEW_RECIPE"}', '{"event":"login"}', None]
+    events = _events(spark, [(i, "s", _t(i), text) for i, text in enumerate(texts)])
+    assert sorted(r.event_id for r in clickstream.kinds(events, "view_recipe").collect()) == [0, 1, 2]
+
+
+def test_checked_events_are_either_rejected_or_parsed(spark):
+    # made-up payloads: usable, missing, broken
+    events = _events(spark, [(1, "s", _t(0), '{"event":"login"}'), (2, "s", _t(0), None), (3, "s", _t(0), '{"event":')])
+    checked = clickstream.checked(events)
+    assert {r.event_id: r.reason for r in clickstream.rejected(checked).collect()} == {2: "missing", 3: "invalid"}
+    assert {r.event_id: r.event for r in clickstream.parsed_fields(checked).where("valid").collect()} == {1: "login"}
+
+
 def test_session_metrics_rounding_is_exact(spark):
     # made-up events: one session, spans 0 and 1 second, so the mean is exactly 0.5
     rows = [(1, "s", _t(0), '{"event":"search"}'), (2, "s", dt.datetime(2026, 6, 1, 12, 0, 1, 500000), '{"event":"view_recipe"}')]

@@ -92,6 +92,12 @@ def test_best_matches_among_common_and_rare_words(spark):
     assert searches.best_matches(asked, searches.word_matches(recipes.limit(0)), 5).count() == 0
 
 
+def test_long_searches_and_texts_are_scored_like_short_ones(spark, monkeypatch):
+    monkeypatch.setattr(searches, "MOST_ASKED", 3)
+    monkeypatch.setattr(searches, "MOST_HELD", 4)
+    test_best_matches_among_common_and_rare_words(spark)
+
+
 def plain_outcomes(steps):
     """``steps``: (session, time, id, phrase or None, recipe or None, is search)."""
     counts = collections.defaultdict(list)
