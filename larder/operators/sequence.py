@@ -128,16 +128,32 @@ def next_in_order(
 
 
 def split_on_gaps(
-    df: DataFrame, group: str | Sequence[str], ts: str, gap_seconds: int, bucket: Column, out: str = "visit", end: str | None = None
+    df: DataFrame,
+    group: str | Sequence[str],
+    ts: str,
+    gap_seconds: int,
+    bucket: Column | None,
+    out: str = "visit",
+    end: str | None = None,
 ) -> DataFrame:
     """Number runs of rows separated by more than ``gap_seconds`` of silence, 1, 2, ... per group.
 
     A row starts a new run when the time since the previous row of its group (in ``ts``
     order) exceeds the gap; equal timestamps never split. Rows that last from ``ts`` to ``end``
     are silent from their end on; they must not overlap.
+
+    With ``bucket`` None the rows are shuffled once and one task takes each group whole, which
+    suits rows that are few in every group, such as summaries of half-hours.
     """
     end = end or ts
     g = _cols(group)
+    longest = F.expr(f"INTERVAL '{gap_seconds}' SECOND")
+    if bucket is None:
+        whole = Window.partitionBy(*g).orderBy(ts)
+        before = F.lag(end).over(whole)
+        apart = before.isNull() | (F.col(ts).cast("timestamp_ntz") - before.cast("timestamp_ntz") > longest)
+        running = whole.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn("_start", F.when(apart, 1).otherwise(0)).withColumn(out, F.sum("_start").over(running).cast("int")).drop("_start")
     b, keys = _keyed(df, g, bucket)
     order_b = Window.partitionBy(*keys).orderBy("_bucket")
     per_bucket = b.groupBy(*keys, "_bucket").agg(F.max(end).alias("_bmax"))
@@ -146,7 +162,6 @@ def split_on_gaps(
     inside = Window.partitionBy(*keys, "_bucket").orderBy(ts)
     prev = F.coalesce(F.lag(end).over(inside), F.col("_prev_bucket_max"))
     gap = F.col(ts).cast("timestamp_ntz") - prev.cast("timestamp_ntz")
-    longest = F.expr(f"INTERVAL '{gap_seconds}' SECOND")
     starts = j.withColumn("_start", F.when(prev.isNull() | (gap > longest), 1).otherwise(0))
     starts = starts.drop("_prev_bucket_max")
     per_bucket_starts = starts.groupBy(*keys, "_bucket").agg(F.sum("_start").alias("_s"))

@@ -35,6 +35,7 @@ from larder.functions.text import normalise_phrase
 from larder.functions.timing import epoch_seconds, mean_1dp, seconds_between
 from larder.operators.ranking import top_k, top_n_per_group
 from larder.operators.sequence import (
+    BUCKET_SECONDS,
     id_bucket,
     next_in_order,
     number_within,
@@ -463,24 +464,35 @@ def recipe_view_paths(events: DataFrame, n: int = 20, bucket_unit: str = "minute
     return best.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias("rank"), "recipe_1", "recipe_2", "recipe_3", "paths", "sessions")
 
 
-def inactivity_sessions(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, bucket_unit: str = "minute") -> DataFrame:
-    """Visits: runs of a session's events with no silence longer than the gap."""
+def inactivity_sessions(
+    events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, bucket_unit: str = "minute", copies: bool = True
+) -> DataFrame:
+    """Visits: runs of a session's events with no silence longer than the gap.
+
+    ``copies=False`` says that every event comes once, so that copies need not be looked for.
+    """
     # Events between two multiples of the gap always belong together, so they are one piece.
     # Copies of an event are identical: they meet in its piece, and one shuffle serves both steps.
     at = F.col("event_timestamp")
     piece = F.floor(epoch_seconds(at) / gap_seconds) if gap_seconds else at
     keys = ["session_id", "piece", "untimed"]
-    pieces = (
+    dealt = (
         events.where(F.col("session_id").isNotNull())
         .select("session_id", "event_id", at, piece.alias("piece"), F.when(at.isNull(), F.col("event_id")).alias("untimed"))
         .repartition(*keys)
-        .dropDuplicates([*keys, "event_id"])
-        .groupBy(*keys)
-        .agg(F.min(at).alias("visit_start"), F.max(at).alias("visit_end"), F.count(F.lit(1)).alias("events"))
-    )
-    split = split_on_gaps(
-        stored(pieces.drop("piece", "untimed")), "session_id", "visit_start", gap_seconds, time_bucket("visit_start", bucket_unit), end="visit_end"
     )
+    once = dealt.dropDuplicates([*keys, "event_id"]) if copies else dealt
+    pieces = (
+        once.groupBy(*keys)
+        .agg(F.min(at).alias("visit_start"), F.max(at).alias("visit_end"), F.count(F.lit(1)).alias("events"))
+        .drop("piece", "untimed")
+    )
+    if gap_seconds >= BUCKET_SECONDS[bucket_unit]:
+        # A session has no more pieces than buckets, so buckets would not make its windows smaller.
+        split = split_on_gaps(pieces, "session_id", "visit_start", gap_seconds, None, end="visit_end")
+    else:
+        bucket = time_bucket("visit_start", bucket_unit)
+        split = split_on_gaps(stored(pieces), "session_id", "visit_start", gap_seconds, bucket, end="visit_end")
     return split.groupBy("session_id", "visit").agg(
         F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("events").alias("events")
     )

@@ -110,6 +110,8 @@ def _complete_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
 
 def _write_version(df: DataFrame, table_dir: str, epoch: int) -> None:
     if epoch in _complete_versions(df.sparkSession, table_dir):
+        # A replayed batch still has to run whole: the stream's own state is saved by running it.
+        df.write.format("noop").mode("overwrite").save()
         return
     df.write.mode("errorifexists").parquet(f"{table_dir}/{_version(epoch)}")
 
@@ -309,10 +311,12 @@ def start_visits(
     """Visits split at idle gaps. New events extend, add or join stored visits; past events are not read again."""
 
     def update(batch: DataFrame, epoch: int) -> None:
-        fresh = clickstream.inactivity_sessions(batch, gap_seconds)
+        fresh = clickstream.inactivity_sessions(batch, gap_seconds, copies=False)
         _write_version(join_visits(_with_previous(fresh, f"{out_dir}/sessions", epoch), gap_seconds), f"{out_dir}/sessions", epoch)
 
-    return _start(deduplicated(events), checkpoint, "append", update, trigger_once)
+    # Payloads are left out before copies are dropped, because that step shuffles every column.
+    timed = events.select("event_id", "session_id", "event_timestamp")
+    return _start(deduplicated(timed), checkpoint, "append", update, trigger_once)
 
 
 LATE_EVENT_COLUMNS = (

@@ -99,6 +99,20 @@ def test_rows_that_last_are_silent_from_their_end_on(spark):
     assert sorted((r.start, r.visit) for r in got.collect()) == [(_t(0), 1), (_t(3300), 1), (_t(5201), 2)]
 
 
+def test_gap_split_of_whole_groups_equals_that_of_buckets(spark):
+    rows = [(i, "ab"[i % 2], _t((i * i * 97) % 40000), "{}") for i in range(60)]
+    whole, by_minute = (
+        split_on_gaps(_events(spark, rows), "session_id", "event_timestamp", 600, bucket) for bucket in (None, time_bucket("event_timestamp"))
+    )
+    got = sorted(map(tuple, whole.collect()))
+    assert got == sorted(map(tuple, by_minute.collect())) and len({r[-1] for r in got}) > 5
+
+
+def test_visits_shuffle_events_once_and_their_pieces_once(spark):
+    visits = clickstream.inactivity_sessions(_events(spark, [(1, "s", _t(0), "{}")]))
+    assert visits._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 @pytest.mark.parametrize("gap,visits", [(0, [2, 1, 1, 1]), (1, [3, 1, 1]), (600, [4, 1]), (1800, [5])])
 def test_visits_for_any_gap_count_copies_once(spark, gap, visits):
     rows = [(i, "s", _t(at), "{}") for i, at in enumerate([599, 599, 600, 1199, 1800])] + [(2, "s", _t(600), "{}")]

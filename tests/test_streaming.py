@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 import numpy as np
@@ -118,3 +119,17 @@ def test_late_events_survive_a_restart(spark, sf001):
     assert flags.count() == events.select("event_id").distinct().count()
     assert flags.where("late <> (lateness_seconds > 3600)").count() == 0
     assert flags.where("late").count() > 0
+
+
+def test_visits_of_a_replayed_batch_count_once(spark, sf01):
+    src, work = (tempfile.mkdtemp(prefix=f"larder-stream-{x}-") for x in ("src", "out"))
+    out, checkpoint, uncommitted = (os.path.join(work, x) for x in ("out", "checkpoint", "uncommitted"))
+    for i, chunk in enumerate(_split_source(sf01, parts=2)):
+        pq.write_table(chunk, os.path.join(src, f"part-{i}.parquet"))
+        streaming.start_visits(streaming.activity_stream(spark, src), out, checkpoint).awaitTermination()
+        if i == 0:
+            # As after a stop between writing the visits of the first batch and committing it.
+            shutil.copytree(checkpoint, uncommitted, ignore=shutil.ignore_patterns("commits"))
+            checkpoint = uncommitted
+    got = streaming.read_snapshot(spark, out + "/sessions").select("session_id", "visit", "visit_start", "visit_end", "events")
+    _same(got, sql_rows(sf01, plain_sql("larder.streaming", "stream_visits")))
